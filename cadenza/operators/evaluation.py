@@ -322,34 +322,47 @@ PREPARE_CHALLENGE_TABLES_SQL = (
 )
 
 
-def metrics_sql(lists: str) -> str:
-    """Per-query metrics of the list CTE named ``lists`` (qid, rank, track_uri)."""
+def metrics_sql(lists: str, p: str = "") -> str:
+    """Per-query metrics (CTE ``{p}per_query``) of the list CTE ``lists``.
+
+    ``lists`` has ``(qid, rank, track_uri)``; ``p`` prefixes every CTE name so
+    that the metrics of several lists can share one statement.
+    """
     return f"""
-lens AS (SELECT qid, count(*) AS n FROM {lists} GROUP BY qid),
-gr AS (SELECT g.qid, g.track_uri, l.rank FROM gold g LEFT JOIN {lists} l USING (qid, track_uri)),
-rr AS (SELECT qid, count(*) AS r FROM gold GROUP BY qid),
-pq AS (
+{p}list_lens AS (SELECT qid, count(*) AS n FROM {lists} GROUP BY qid),
+{p}gr AS (SELECT g.qid, g.track_uri, l.rank FROM gold g LEFT JOIN {lists} l USING (qid, track_uri)),
+{p}rr AS (SELECT qid, count(*) AS r FROM gold GROUP BY qid),
+{p}pq AS (
   SELECT q.qid, coalesce(rr.r, 0)::BIGINT AS r, coalesce(lens.n, 0)::BIGINT AS n FROM qs q
-  LEFT JOIN rr USING (qid) LEFT JOIN lens USING (qid)),
-agg AS (
+  LEFT JOIN {p}rr rr USING (qid) LEFT JOIN {p}list_lens lens USING (qid)),
+{p}agg AS (
   SELECT pq.qid, pq.r, pq.n,
     count(gr.rank)::BIGINT AS n_hits,
     count(CASE WHEN gr.rank <= pq.r THEN 1 END) AS hits_r,
     coalesce(sum(CASE WHEN gr.rank <= least(500, pq.n) THEN 1.0 / log2(gr.rank + 1) END), 0) AS dcg,
     min(gr.rank) AS first_hit
-  FROM pq LEFT JOIN gr USING (qid) GROUP BY pq.qid, pq.r, pq.n),
-ideal AS (
+  FROM {p}pq pq LEFT JOIN {p}gr gr USING (qid) GROUP BY pq.qid, pq.r, pq.n),
+{p}ideal AS (
   SELECT agg.qid, sum(1.0 / log2(i + 1)) AS idcg
-  FROM agg, range(1, 501) t(i) WHERE i <= least(agg.r, least(500, agg.n)) GROUP BY agg.qid),
-per_query AS (
+  FROM {p}agg agg, range(1, 501) t(i) WHERE i <= least(agg.r, least(500, agg.n)) GROUP BY agg.qid),
+{p}per_query AS (
   SELECT agg.qid, agg.r, agg.n, agg.n_hits,
     CASE WHEN agg.r > 0 THEN agg.hits_r::DOUBLE / agg.r ELSE 0.0 END AS r_precision,
     CASE WHEN agg.r > 0 AND least(500, agg.n) > 0 THEN agg.dcg / ideal.idcg ELSE 0.0 END AS ndcg,
     coalesce(floor((agg.first_hit - 1) / 10), 51)::INTEGER AS clicks
-  FROM agg LEFT JOIN ideal USING (qid))
+  FROM {p}agg agg LEFT JOIN {p}ideal ideal USING (qid))
 """
 
 
+def means_sql(p: str = "", model: str | None = None) -> str:
+    """A SELECT of the unweighted means of ``{p}per_query``."""
+    label = f"'{model}' AS model, " if model else ""
+    return (
+        f"SELECT {label}coalesce(avg(r_precision), 0.0) AS r_precision, coalesce(avg(ndcg), 0.0) AS ndcg, "
+        f"coalesce(avg(clicks), 0.0) AS clicks FROM {p}per_query"
+    )
+
+
 _POPULAR_METRICS_SQL = (
     "WITH "
     + TRAINING_CELLS_SQL
@@ -368,11 +381,7 @@ _POPULAR_METRICS_SQL = (
 R_PRECISION_SQL = _POPULAR_METRICS_SQL + "SELECT qid, r, r_precision FROM per_query"
 NDCG_AT_K_SQL = _POPULAR_METRICS_SQL + "SELECT qid, ndcg FROM per_query"
 CLICKS_SQL = _POPULAR_METRICS_SQL + "SELECT qid, clicks FROM per_query"
-EVALUATE_SQL = (
-    _POPULAR_METRICS_SQL
-    + """SELECT coalesce(avg(r_precision), 0.0) AS r_precision, coalesce(avg(ndcg), 0.0) AS ndcg,
-  coalesce(avg(clicks), 0.0) AS clicks FROM per_query"""
-)
+EVALUATE_SQL = _POPULAR_METRICS_SQL + means_sql()
 
 SEED_COVERAGE_SQL = (
     "WITH "

@@ -230,10 +230,10 @@ def duplicate_playlists(cells: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- reference SQL ----
 
-PLAYLIST_KNN_SQL = """
+PLAYLIST_COSINE_CTES = """
 known AS (SELECT s.qid, s.track_uri, f.df FROM seeds s JOIN freq f USING (track_uri)),
 nk AS (SELECT qid, count(*) AS n_known FROM known GROUP BY qid),
-lens AS (SELECT playlist_id, count(*) AS len FROM cells GROUP BY playlist_id),
+pl_lens AS (SELECT playlist_id, count(*) AS len FROM cells GROUP BY playlist_id),
 ov AS (
   SELECT k.qid, c.playlist_id, count(*)::BIGINT AS overlap
   FROM known k JOIN cells c USING (track_uri) WHERE k.df <= {cap} GROUP BY k.qid, c.playlist_id),
@@ -241,20 +241,33 @@ cos AS (
   SELECT ov.qid, ov.playlist_id, ov.overlap, l.len,
     ov.overlap / (sqrt(nk.n_known) * sqrt(l.len)) AS sim,
     ov.overlap::DOUBLE * ov.overlap / l.len AS key
-  FROM ov JOIN lens l USING (playlist_id) JOIN nk USING (qid)),
-nb AS (
+  FROM ov JOIN pl_lens l USING (playlist_id) JOIN nk USING (qid))
+"""
+
+PLAYLIST_SCORE_CTES = """
+{p}nb AS (
   SELECT qid, playlist_id, sim, nb_rank FROM (
     SELECT qid, playlist_id, sim,
       row_number() OVER (PARTITION BY qid ORDER BY key DESC, playlist_id) AS nb_rank FROM cos)
   WHERE nb_rank <= {top}),
-pk_scores AS (
+{p}pk_scores AS (
   SELECT nb.qid, c.track_uri, sum(floor(nb.sim * 1e9 + 0.5)::BIGINT) AS score_fp,
     count(*)::BIGINT AS n_neighbors
-  FROM nb JOIN cells c USING (playlist_id)
+  FROM {p}nb nb JOIN cells c USING (playlist_id)
   WHERE NOT EXISTS (SELECT 1 FROM seeds s WHERE s.qid = nb.qid AND s.track_uri = c.track_uri)
   GROUP BY nb.qid, c.track_uri)
 """
 
+
+def playlist_ctes(tops: tuple[int, ...] = (1_000,), cap: int = 50_000) -> str:
+    """Playlist-kNN CTEs without ``WITH``; setting ``n`` gets prefix ``pn<n>_``
+    except the first, which is unprefixed."""
+    parts = [PLAYLIST_COSINE_CTES.format(cap=cap)]
+    for i, top in enumerate(tops):
+        parts.append(PLAYLIST_SCORE_CTES.format(p="" if i == 0 else f"pn{top}_", top=top))
+    return ", ".join(parts)
+
+
 def _playlist_sql(cap: int = 50_000, top: int = 1_000) -> str:
     return (
         "WITH "
@@ -264,7 +277,7 @@ def _playlist_sql(cap: int = 50_000, top: int = 1_000) -> str:
         + ", "
         + POOL_SQL
         + ", "
-        + PLAYLIST_KNN_SQL.format(cap=cap, top=top)
+        + playlist_ctes((top,), cap)
     )
 
 
@@ -277,7 +290,7 @@ PLAYLIST_KNN_SCORES_SQL = (
 RECOMMEND_PLAYLIST_KNN_SQL = (
     _playlist_sql()
     + ", "
-    + MODEL_BACKFILL_SQL.format(scores="pk_scores")
+    + MODEL_BACKFILL_SQL.format(scores="pk_scores", p="")
     + "SELECT qid, rank, track_uri, score, source FROM final_recs"
 )
 

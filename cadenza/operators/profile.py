@@ -48,22 +48,6 @@ def distinct_records(playlists: DataFrame, values: Sequence[Column], with_id: bo
     return narrow.groupBy("_id", "_rec").agg(*[F.any_value(c).alias(c) for c in names])
 
 
-def _entries(playlists: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per distinct record, its entries with a valid URI, repeats kept.
-
-    Entries are counted per record on the map side: ``(record, value, n)``.
-    """
-    keyed = with_record_key(playlists).where(F.col("_id").isNotNull())
-    entries = keyed.select(
-        "_id",
-        "_rec",
-        F.explode(F.filter("tracks", lambda t: t["track_uri"].isNotNull() & (t["track_uri"] != F.lit("")))).alias(
-            "t"
-        ),
-    )
-    return entries.select("_id", "_rec", *[F.col(f"t.{f}").alias(f) for f in fields])
-
-
 def _top(values: DataFrame, value_col: str, label: str, n: int = TOP_N) -> DataFrame:
     """``(rank, label, count)``: the ``n`` most frequent values, ties by value."""
     counts = values.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(
@@ -81,11 +65,18 @@ def _top_weighted(values: DataFrame, value_col: str, label: str, n: int = TOP_N)
     return ranked.select(F.col("rank").cast("int"), F.col(value_col).alias(label), "count")
 
 
-def _entry_counts(playlists: DataFrame, value: Column, name: str) -> DataFrame:
-    """``(value, n)`` per distinct record and value, repeats within it summed."""
-    entries = _entries(playlists, ["track_name", "artist_name"])
-    per_row = entries.groupBy("_id", "_rec", value.alias(name)).agg(F.count(F.lit(1)).alias("n"))
-    return per_row
+def _entry_counts(playlists: DataFrame, value, name: str) -> DataFrame:
+    """``(value, n)``: each value's entries in one distinct record.
+
+    ``value`` maps a track struct to the value.  Each row reduces its
+    entries with a valid URI to an array of values on the map side; copies
+    of a record then collapse to one array before the values are counted.
+    """
+    valid = F.filter("tracks", lambda t: t["track_uri"].isNotNull() & (t["track_uri"] != F.lit("")))
+    recs = distinct_records(playlists, [F.transform(valid, value).alias("_values")])
+    return recs.select("_id", "_rec", F.explode("_values").alias(name)).groupBy("_id", "_rec", name).agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
 
 def top_titles(playlists: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -94,12 +85,15 @@ def top_titles(playlists: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def top_tracks(playlists: DataFrame, n: int = TOP_N) -> DataFrame:
-    label = F.concat(F.col("track_name"), F.lit(" by "), F.col("artist_name"))
+    def label(t):
+        return F.concat(t["track_name"], F.lit(" by "), t["artist_name"])
+
     return _top_weighted(_entry_counts(playlists, label, "label"), "label", "label", n)
 
 
 def top_artists(playlists: DataFrame, n: int = TOP_N) -> DataFrame:
-    return _top_weighted(_entry_counts(playlists, F.col("artist_name"), "artist_name"), "artist_name", "artist_name", n)
+    counts = _entry_counts(playlists, lambda t: t["artist_name"], "artist_name")
+    return _top_weighted(counts, "artist_name", "artist_name", n)
 
 
 def edits_histogram(playlists: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -368,10 +362,14 @@ recs AS (SELECT DISTINCT * FROM playlists WHERE coalesce(pid, playlist_id) IS NO
 """
 
 
+# Unicode White_Space characters, as a regular-expression class for DuckDB.
+_WHITE_SPACE_SQL = r"[\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+
+
 def _norm_sql(col: str) -> str:
     return (
         f"nullif(trim(regexp_replace(regexp_replace(lower({col}), '[!-/:-@\\[-`{{-~]', ' ', 'g'), "
-        f"'[\\s\\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000\\u0085]+', ' ', 'g')), '')"
+        f"'{_WHITE_SPACE_SQL}', ' ', 'g')), '')"
     )
 
 

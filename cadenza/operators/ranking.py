@@ -80,7 +80,14 @@ def popularity_backfill(
     model_tracks = F.transform("m", lambda x: x["track_uri"])
     n_model = F.size("m")
     prefix = F.slice(pool, 1, F.lit(k) + F.size("seeds") + n_model)
-    fill = F.slice(F.array_except(prefix, F.concat(F.col("seeds"), model_tracks)), 1, F.lit(k) - n_model)
+    # The pool is a subquery, which may not sit inside a lambda: pick the
+    # padding in its own column first.
+    q = q.select(
+        "qid",
+        "m",
+        F.slice(F.array_except(prefix, F.concat(F.col("seeds"), model_tracks)), 1, F.lit(k) - n_model).alias("fill"),
+    )
+    fill = F.col("fill")
     items = F.concat(
         F.transform(
             "m",
@@ -181,23 +188,23 @@ pop_recs AS (
 """
 
 MODEL_BACKFILL_SQL = """
-model AS (
+{p}model AS (
   SELECT qid, track_uri, score_fp, rank FROM (
     SELECT qid, track_uri, score_fp,
       row_number() OVER (PARTITION BY qid ORDER BY score_fp DESC, track_uri) AS rank FROM {scores})
   WHERE rank <= 500),
-nmodel AS (SELECT q.qid, count(m.track_uri) AS nm FROM qs q LEFT JOIN model m USING (qid) GROUP BY q.qid),
-pad AS (
+{p}nmodel AS (SELECT q.qid, count(m.track_uri) AS nm FROM qs q LEFT JOIN {p}model m USING (qid) GROUP BY q.qid),
+{p}pad AS (
   SELECT qid, track_uri, rank FROM (
     SELECT q.qid, p.track_uri, nm.nm + row_number() OVER (PARTITION BY q.qid ORDER BY p.pop_rank) AS rank
-    FROM qs q JOIN nmodel nm USING (qid), pool p
+    FROM qs q JOIN {p}nmodel nm USING (qid), pool p
     WHERE NOT EXISTS (SELECT 1 FROM seeds s WHERE s.qid = q.qid AND s.track_uri = p.track_uri)
-      AND NOT EXISTS (SELECT 1 FROM model m WHERE m.qid = q.qid AND m.track_uri = p.track_uri))
+      AND NOT EXISTS (SELECT 1 FROM {p}model m WHERE m.qid = q.qid AND m.track_uri = p.track_uri))
   WHERE rank <= 500),
-final_recs AS (
-  SELECT qid, rank::INTEGER AS rank, track_uri, score_fp / 1e9 AS score, 'model' AS source FROM model
+{p}final_recs AS (
+  SELECT qid, rank::INTEGER AS rank, track_uri, score_fp / 1e9 AS score, 'model' AS source FROM {p}model
   UNION ALL
-  SELECT qid, rank::INTEGER, track_uri, NULL::DOUBLE, 'popularity' FROM pad)
+  SELECT qid, rank::INTEGER, track_uri, NULL::DOUBLE, 'popularity' FROM {p}pad)
 """
 
 RECOMMEND_POPULAR_SQL = (

@@ -225,9 +225,9 @@ def approx_track_neighbors(
 
 # ------------------------------------------------------- reference SQL ----
 
-TRACK_KNN_SQL = """
-known AS (SELECT s.qid, s.track_uri, f.df FROM seeds s JOIN freq f USING (track_uri)),
-seed_tracks AS (SELECT DISTINCT track_uri, df FROM known),
+TRACK_FIT_CTES = """
+t_known AS (SELECT s.qid, s.track_uri, f.df FROM seeds s JOIN freq f USING (track_uri)),
+seed_tracks AS (SELECT DISTINCT track_uri, df FROM t_known),
 srows AS (SELECT c.track_uri, c.playlist_id, st.df FROM cells c JOIN seed_tracks st USING (track_uri)),
 sample AS (
   SELECT track_uri, playlist_id, df FROM srows WHERE df <= {cap}
@@ -245,16 +245,22 @@ tcos AS (
   SELECT co.track_uri, co.neighbor_uri, co.cooc, fj.df AS df_j,
     co.cooc / sqrt((fi.df * fj.df)::DOUBLE) AS sim
   FROM cooc co JOIN freq fi ON fi.track_uri = co.track_uri JOIN freq fj ON fj.track_uri = co.neighbor_uri
-  WHERE co.cooc / sqrt((fi.df * fj.df)::DOUBLE) >= {min_sim}),
-tnb AS (
+  WHERE co.cooc / sqrt((fi.df * fj.df)::DOUBLE) >= {min_sim})
+"""
+
+TRACK_NEIGHBOR_CTES = """
+{p}tnb AS (
   SELECT track_uri, nb_rank, neighbor_uri, cooc, sim FROM (
     SELECT track_uri, neighbor_uri, cooc, sim, row_number() OVER (
       PARTITION BY track_uri ORDER BY cooc::DOUBLE * cooc / df_j DESC, neighbor_uri) AS nb_rank FROM tcos)
-  WHERE nb_rank <= {top_k}),
-tk_scores AS (
+  WHERE nb_rank <= {top_k})
+"""
+
+TRACK_SCORE_CTES = """
+{p}tk_scores AS (
   SELECT k.qid, nb.neighbor_uri AS track_uri,
     sum(floor({weight} * nb.sim * 1e9 + 0.5)::BIGINT) AS score_fp, count(*)::BIGINT AS n_seeds
-  FROM known k JOIN tnb nb USING (track_uri)
+  FROM t_known k JOIN {nb}tnb nb USING (track_uri)
   WHERE NOT EXISTS (SELECT 1 FROM seeds s WHERE s.qid = k.qid AND s.track_uri = nb.neighbor_uri)
   GROUP BY k.qid, nb.neighbor_uri)
 """
@@ -262,10 +268,35 @@ tk_scores AS (
 _IDF_WEIGHT_SQL = "ln(1 + (SELECT n FROM n_train)::DOUBLE / k.df)"
 
 
+def track_ctes(
+    settings: tuple[tuple[int, bool], ...] = ((100, True),),
+    cap: int = 2_000,
+    seed: int = 0,
+    min_cooc: int = 2,
+    min_sim: float = 0.01,
+) -> str:
+    """Track-kNN CTEs without ``WITH``.  The first ``(top_k, idf)`` setting is
+    unprefixed; others get ``tk<top_k>_<idf>_`` (scores) and ``tk<top_k>_``
+    (neighbours)."""
+    parts = [TRACK_FIT_CTES.format(cap=cap, seed=seed, min_cooc=min_cooc, min_sim=min_sim)]
+    first_top = settings[0][0]
+    for top_k in dict.fromkeys(t for t, _ in settings):
+        parts.append(TRACK_NEIGHBOR_CTES.format(p=track_prefix(top_k, first_top), top_k=top_k))
+    for i, (top_k, idf) in enumerate(settings):
+        p = "" if i == 0 else f"tk{top_k}_{int(idf)}_"
+        nb = track_prefix(top_k, first_top)
+        parts.append(TRACK_SCORE_CTES.format(p=p, nb=nb, weight=_IDF_WEIGHT_SQL if idf else "1.0"))
+    return ", ".join(parts)
+
+
+def track_prefix(top_k: int, first_top: int) -> str:
+    return "" if top_k == first_top else f"tk{top_k}_"
+
+
 def track_sql(
     cap: int = 2_000, seed: int = 0, min_cooc: int = 2, min_sim: float = 0.01, top_k: int = 100, idf: bool = True
 ) -> str:
-    """The track-neighbourhood CTEs with the given parameters."""
+    """The track-neighbourhood statement head with the given parameters."""
     return (
         "WITH "
         + TRAINING_CELLS_SQL
@@ -274,14 +305,7 @@ def track_sql(
         + ", "
         + POOL_SQL
         + ", "
-        + TRACK_KNN_SQL.format(
-            cap=cap,
-            seed=seed,
-            min_cooc=min_cooc,
-            min_sim=min_sim,
-            top_k=top_k,
-            weight=_IDF_WEIGHT_SQL if idf else "1.0",
-        )
+        + track_ctes(((top_k, idf),), cap, seed, min_cooc, min_sim)
     )
 
 
@@ -306,6 +330,6 @@ HAVING count(*) >= 2 AND count(*) / sqrt((fa.df * fb.df)::DOUBLE) >= 0.01"""
 RECOMMEND_TRACK_KNN_SQL = (
     track_sql()
     + ", "
-    + MODEL_BACKFILL_SQL.format(scores="tk_scores")
+    + MODEL_BACKFILL_SQL.format(scores="tk_scores", p="")
     + "SELECT qid, rank, track_uri, score, source FROM final_recs"
 )

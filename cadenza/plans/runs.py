@@ -18,6 +18,11 @@ from cadenza.operators import evaluation as ev
 from cadenza.operators import playlist_knn as pk
 from cadenza.operators import ranking as rk
 from cadenza.operators import track_knn as tk
+from cadenza.operators.evaluation import GOLD_SQL, means_sql, metrics_sql
+from cadenza.operators.playlist_knn import playlist_ctes
+from cadenza.operators.prepare import QUERY_SEEDS_SQL, TRAINING_CELLS_SQL
+from cadenza.operators.ranking import MODEL_BACKFILL_SQL, POOL_SQL, POPULAR_LISTS_SQL
+from cadenza.operators.track_knn import track_ctes
 from cadenza.plans.inputs import ModelInputs, persist_table
 from cadenza.sources.submission_files import write_submission
 from cadenza.sources.workspace import work_path
@@ -266,3 +271,140 @@ def tune_track_neighbors(
         *ev.METRICS,
         ((F.col("top_k") == b_top) & (F.col("idf") == b_idf)).alias("best"),
     )
+
+
+# ------------------------------------------------------- reference SQL ----
+# DuckDB statements of the run results over the same tables, built from the
+# operators' fragments; the tests compare the runs with them.
+
+def _runs_head(tops: tuple[int, ...] = (1_000,), track_settings: tuple[tuple[int, bool], ...] = ((100, True),)) -> str:
+    return ", ".join(
+        [
+            "WITH " + TRAINING_CELLS_SQL,
+            QUERY_SEEDS_SQL,
+            POOL_SQL,
+            POPULAR_LISTS_SQL,
+            GOLD_SQL,
+            playlist_ctes(tops),
+            track_ctes(track_settings),
+        ]
+    )
+
+
+_MODEL_CTES = ", ".join(
+    [
+        metrics_sql("pop_recs", "po_"),
+        MODEL_BACKFILL_SQL.format(scores="pk_scores", p="pl_"),
+        metrics_sql("pl_final_recs", "pl_"),
+        MODEL_BACKFILL_SQL.format(scores="tk_scores", p="tr_"),
+        metrics_sql("tr_final_recs", "tr_"),
+    ]
+)
+
+_THREE_MODELS = _runs_head() + ", " + _MODEL_CTES
+
+POPULARITY_BASELINE_RUN_SQL = _THREE_MODELS + means_sql("po_", "popularity")
+PLAYLIST_KNN_RUN_SQL = _THREE_MODELS + means_sql("pl_", "playlist_knn")
+TRACK_KNN_RUN_SQL = _THREE_MODELS + means_sql("tr_", "track_knn")
+
+_MEANS_CTE = (
+    ", m AS ("
+    + means_sql("po_", "popularity")
+    + " UNION ALL "
+    + means_sql("pl_", "playlist_knn")
+    + " UNION ALL "
+    + means_sql("tr_", "track_knn")
+    + ")\n"
+)
+
+COMPARE_MODELS_SQL = (
+    _THREE_MODELS
+    + _MEANS_CTE
+    + """SELECT model, r_precision, ndcg, clicks,
+  r_precision - (SELECT r_precision FROM m WHERE model = 'track_knn') AS d_r_precision,
+  ndcg - (SELECT ndcg FROM m WHERE model = 'track_knn') AS d_ndcg,
+  clicks - (SELECT clicks FROM m WHERE model = 'track_knn') AS d_clicks,
+  (SELECT model FROM m ORDER BY r_precision DESC,
+     CASE model WHEN 'track_knn' THEN 0 WHEN 'playlist_knn' THEN 1 ELSE 2 END LIMIT 1) AS winner
+FROM m"""
+)
+
+COMPARE_MODELS_RUN_SQL = (
+    _THREE_MODELS
+    + _MEANS_CTE
+    + """, p AS (SELECT * FROM m WHERE model = 'playlist_knn'), t AS (SELECT * FROM m WHERE model = 'track_knn'),
+w AS (SELECT CASE WHEN p.r_precision > t.r_precision THEN 'playlist_knn' ELSE 'track_knn' END AS winner FROM p, t)
+SELECT model, r_precision, ndcg, clicks, (SELECT winner FROM w) AS winner FROM p
+UNION ALL SELECT model, r_precision, ndcg, clicks, (SELECT winner FROM w) FROM t
+UNION ALL SELECT 'delta', p.r_precision - t.r_precision, p.ndcg - t.ndcg, p.clicks - t.clicks,
+  (SELECT winner FROM w) FROM p, t"""
+)
+
+METRICS_BY_CATEGORY_SQL = (
+    _THREE_MODELS
+    + """, cat AS (
+  SELECT pid AS qid, max({'s': num_samples, 'n': len(tracks), 't': name IS NOT NULL}) AS c
+  FROM challenge_playlists WHERE pid IS NOT NULL GROUP BY pid),
+allq AS (
+  SELECT 'popularity' AS model, * FROM po_per_query UNION ALL SELECT 'playlist_knn', * FROM pl_per_query
+  UNION ALL SELECT 'track_knn', * FROM tr_per_query)
+SELECT model, cat.c.s AS num_samples, cat.c.t AS has_title, count(*)::BIGINT AS n_queries,
+  avg(r_precision) AS r_precision, avg(ndcg) AS ndcg, avg(clicks) AS clicks
+FROM allq JOIN cat USING (qid) GROUP BY ALL"""
+)
+
+PER_QUERY_METRICS_SQL = (
+    _THREE_MODELS
+    + """, ns AS (SELECT qid, count(*)::INTEGER AS n_seeds FROM seeds GROUP BY qid)
+SELECT qid, coalesce(ns.n_seeds, 0)::INTEGER AS n_seeds, r, n_hits, r_precision, ndcg, clicks
+FROM pl_per_query LEFT JOIN ns USING (qid)"""
+)
+
+
+def _tune_playlist_sql(tops: tuple[int, ...] = PLAYLIST_NEIGHBOR_SETTINGS) -> str:
+    parts = []
+    selects = []
+    for i, top in enumerate(tops):
+        scores = ("" if i == 0 else f"pn{top}_") + "pk_scores"
+        p = f"tp{top}_"
+        parts.append(MODEL_BACKFILL_SQL.format(scores=scores, p=p))
+        parts.append(metrics_sql(f"{p}final_recs", p))
+        selects.append(means_sql(p).replace("SELECT ", f"SELECT {top} AS top_neighbors, ", 1))
+    return (
+        _runs_head(tops)
+        + ", "
+        + ", ".join(parts)
+        + ", s AS ("
+        + " UNION ALL ".join(selects)
+        + """)
+SELECT top_neighbors::INTEGER AS top_neighbors, r_precision, ndcg, clicks,
+  top_neighbors = (SELECT top_neighbors FROM s ORDER BY r_precision DESC, top_neighbors LIMIT 1) AS best
+FROM s"""
+    )
+
+
+def _tune_track_sql(tops: tuple[int, ...] = TRACK_NEIGHBOR_SETTINGS) -> str:
+    settings = tuple((t, idf) for t in tops for idf in (True, False))
+    parts = []
+    selects = []
+    for i, (top, idf) in enumerate(settings):
+        scores = ("" if i == 0 else f"tk{top}_{int(idf)}_") + "tk_scores"
+        p = f"tt{top}_{int(idf)}_"
+        parts.append(MODEL_BACKFILL_SQL.format(scores=scores, p=p))
+        parts.append(metrics_sql(f"{p}final_recs", p))
+        selects.append(means_sql(p).replace("SELECT ", f"SELECT {top} AS top_k, {str(idf).upper()} AS idf, ", 1))
+    return (
+        _runs_head(track_settings=settings)
+        + ", "
+        + ", ".join(parts)
+        + ", s AS ("
+        + " UNION ALL ".join(selects)
+        + """), b AS (SELECT top_k, idf FROM s ORDER BY r_precision DESC, top_k, idf DESC LIMIT 1)
+SELECT s.top_k::INTEGER AS top_k, s.idf, r_precision, ndcg, clicks,
+  (s.top_k = b.top_k AND s.idf = b.idf) AS best
+FROM s, b"""
+    )
+
+
+TUNE_PLAYLIST_NEIGHBORS_SQL = _tune_playlist_sql()
+TUNE_TRACK_NEIGHBORS_SQL = _tune_track_sql()
