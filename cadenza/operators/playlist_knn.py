@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cadenza.config import PlaylistKnnParams, RecommendParams
 from cadenza.functions.columns import fixed_point, from_fixed_point
 from cadenza.functions.pairs import co_occurrence_counts
+from cadenza.functions.partitioning import spread
 from cadenza.functions.ranking import topk
 from cadenza.operators.prepare import QUERY_SEEDS_SQL, TRAINING_CELLS_SQL
 from cadenza.operators.ranking import MODEL_BACKFILL_SQL, POOL_SQL, popularity_backfill, rank_candidates
@@ -43,7 +44,7 @@ def playlist_overlap(known: DataFrame, cells: DataFrame, seed_cap: int | None =
     its measured size allows and stream the cells past it; the count is
     combined on the map side before the shuffle on ``(qid, playlist_id)``.
     """
-    seeds = usable_seeds(known, seed_cap).select("qid", "track_uri")
+    seeds = spread(usable_seeds(known, seed_cap).select("qid", "track_uri"), "track_uri")
     return (
         seeds.join(cells, "track_uri")
         .groupBy("qid", "playlist_id")
@@ -96,8 +97,9 @@ def playlist_knn_scores(neighbors: DataFrame, cells: DataFrame, seeds: DataFrame
     The score is the sum of the neighbours' sims, each rounded to 9 decimals
     and summed as integers; seeds of the query are left out.
     """
+    weighted = neighbors.select("qid", "playlist_id", fixed_point(F.col("sim")).alias("sim_fp"))
     return (
-        neighbors.select("qid", "playlist_id", fixed_point(F.col("sim")).alias("sim_fp"))
+        spread(weighted, "playlist_id")
         .join(cells, "playlist_id")
         .groupBy("qid", "track_uri")
         .agg(

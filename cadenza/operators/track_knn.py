@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cadenza.config import RecommendParams, TrackKnnParams
 from cadenza.functions.columns import fixed_point, from_fixed_point, md5_sample_key
 from cadenza.functions.pairs import co_occurrence_counts
+from cadenza.functions.partitioning import spread
 from cadenza.functions.ranking import topk
 from cadenza.operators.prepare import QUERY_SEEDS_SQL, TRAINING_CELLS_SQL
 from cadenza.operators.ranking import MODEL_BACKFILL_SQL, POOL_SQL, popularity_backfill, rank_candidates
@@ -60,7 +61,7 @@ def track_cooccurrence(sample: DataFrame, cells: DataFrame, min_cooccurrence: in
     to the frequencies.
     """
     return (
-        sample.select("track_uri", "playlist_id")
+        spread(sample.select("track_uri", "playlist_id"), "playlist_id")
         .join(cells.withColumnRenamed("track_uri", "neighbor_uri"), "playlist_id")
         .where(F.col("track_uri") != F.col("neighbor_uri"))
         .groupBy("track_uri", "neighbor_uri")
@@ -131,7 +132,8 @@ def track_knn_scores(
     """
     term = seed_weight(n_playlists, F.col("df"), idf) * F.col("sim")
     return (
-        known.join(neighbors.select("track_uri", "neighbor_uri", "sim"), "track_uri")
+        spread(known, "track_uri")
+        .join(neighbors.select("track_uri", "neighbor_uri", "sim"), "track_uri")
         .select("qid", F.col("neighbor_uri").alias("track_uri"), fixed_point(term).alias("term_fp"))
         .groupBy("qid", "track_uri")
         .agg(F.sum("term_fp").alias("score_fp"), F.count(F.lit(1)).cast("long").alias("n_seeds"))
