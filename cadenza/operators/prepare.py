@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import distinct_valid_uris, resolved_id
+from cadenza.functions.partitioning import spread
 from cadenza.functions.ranking import bounded_rank, dense_index
 
 
@@ -35,16 +36,17 @@ def interactions(playlists: DataFrame) -> DataFrame:
 
     Repeats inside a record are removed before the explode, so the shuffle of
     the final de-duplication carries each cell of a record once; the
-    de-duplication itself merges records that share an id.
+    de-duplication itself merges records that share an id.  Almost every
+    cell is distinct, so a map-side pre-aggregation would only build a large
+    hash table: the cells are hashed on both columns straight away (a long
+    playlist is spread as evenly as any other) and de-duplicated after the
+    shuffle.
     """
-    return (
-        playlists.where(has_id())
-        .select(
-            resolved_id().alias("playlist_id"),
-            F.explode(distinct_valid_uris(F.col("tracks.track_uri"))).alias("track_uri"),
-        )
-        .distinct()
+    cells = playlists.where(has_id()).select(
+        resolved_id().alias("playlist_id"),
+        F.explode(distinct_valid_uris(F.col("tracks.track_uri"))).alias("track_uri"),
     )
+    return spread(cells, "playlist_id", "track_uri").distinct()
 
 
 def playlist_ids(playlists: DataFrame) -> DataFrame:

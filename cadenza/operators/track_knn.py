@@ -26,6 +26,7 @@ from cadenza.functions.columns import fixed_point, from_fixed_point, md5_sample_
 from cadenza.functions.pairs import co_occurrence_counts
 from cadenza.functions.partitioning import spread
 from cadenza.functions.ranking import topk
+from cadenza.sources.workspace import checkpoint
 from cadenza.operators.prepare import QUERY_SEEDS_SQL, TRAINING_CELLS_SQL
 from cadenza.operators.ranking import MODEL_BACKFILL_SQL, POOL_SQL, popularity_backfill, rank_candidates
 
@@ -53,23 +54,57 @@ def sample_track_playlists(
     )
 
 
-def track_cooccurrence(sample: DataFrame, cells: DataFrame, min_cooccurrence: int = 2) -> DataFrame:
-    """``(track_uri, neighbor_uri, cooc)`` over each track's sampled playlists.
+def track_codes(frequency: DataFrame) -> DataFrame:
+    """``(track_uri, tid, df)``: a unique 64-bit id for every training track.
+
+    Pairs of tracks are counted on these ids instead of on URIs, which
+    shrinks every pair row in the largest shuffle of the fit to two longs.
+    The ids are fixed by a reliable checkpoint, so every use sees the same
+    ids even when a lost task is recomputed.
+    """
+    coded = frequency.select("track_uri", F.monotonically_increasing_id().alias("tid"), "df")
+    return checkpoint(frequency.sparkSession, coded)
+
+
+def coded_cooccurrence(
+    sample: DataFrame, cells: DataFrame, codes: DataFrame, min_cooccurrence: int = 2
+) -> DataFrame:
+    """``(tid, ntid, cooc)``: co-occurrence counts on track ids.
 
     The sample is joined to the full cells of each playlist; the count is
-    combined on the map side, and the threshold is applied before any join
-    to the frequencies.
+    combined on the map side, and the threshold is applied before anything
+    is joined back.
     """
+    code = codes.select("track_uri", "tid")
+    sampled = sample.select("track_uri", "playlist_id").join(code, "track_uri").select("tid", "playlist_id")
+    held = cells.join(code, "track_uri").select("playlist_id", F.col("tid").alias("ntid"))
     return (
-        spread(sample.select("track_uri", "playlist_id"), "playlist_id")
-        .join(cells.withColumnRenamed("track_uri", "neighbor_uri"), "playlist_id")
-        .where(F.col("track_uri") != F.col("neighbor_uri"))
-        .groupBy("track_uri", "neighbor_uri")
+        spread(sampled, "playlist_id")
+        .join(held, "playlist_id")
+        .where(F.col("tid") != F.col("ntid"))
+        .groupBy("tid", "ntid")
         .agg(F.count(F.lit(1)).cast("long").alias("cooc"))
         .where(F.col("cooc") >= F.lit(min_cooccurrence))
     )
 
 
+def decode_pairs(coded: DataFrame, codes: DataFrame) -> DataFrame:
+    """``(track_uri, neighbor_uri, cooc, df_i, df_j)`` from coded pairs."""
+    left = codes.select("tid", "track_uri", F.col("df").alias("df_i"))
+    right = codes.select(F.col("tid").alias("ntid"), F.col("track_uri").alias("neighbor_uri"), F.col("df").alias("df_j"))
+    return coded.join(left, "tid").join(right, "ntid").select("track_uri", "neighbor_uri", "cooc", "df_i", "df_j")
+
+
+def track_cooccurrence(
+    sample: DataFrame, cells: DataFrame, min_cooccurrence: int = 2, codes: DataFrame | None = None
+) -> DataFrame:
+    """``(track_uri, neighbor_uri, cooc)`` over each track's sampled playlists."""
+    if codes is None:
+        codes = track_codes(cells.groupBy("track_uri").agg(F.count(F.lit(1)).cast("long").alias("df")))
+    coded = coded_cooccurrence(sample, cells, codes, min_cooccurrence)
+    return decode_pairs(coded, codes).select("track_uri", "neighbor_uri", "cooc")
+
+
 def _cosine(cooc: Column, df_i: Column, df_j: Column) -> Column:
     return cooc.cast("double") / F.sqrt((df_i.cast("long") * df_j.cast("long")).cast("double"))
 
@@ -109,8 +144,15 @@ def fit_track_neighbors(
 ) -> DataFrame:
     """The neighbour table for ``seed_tracks(track_uri, df)``; persist it to reuse."""
     sample = sample_track_playlists(seed_tracks, cells, params.sample_cap, params.sample_seed)
-    cooc = track_cooccurrence(sample, cells, params.min_cooccurrence)
-    cosine = track_cosine(cooc, frequency, params.min_similarity)
+    codes = track_codes(frequency)
+    pairs = decode_pairs(coded_cooccurrence(sample, cells, codes, params.min_cooccurrence), codes)
+    cosine = pairs.select(
+        "track_uri",
+        "neighbor_uri",
+        "cooc",
+        "df_j",
+        _cosine(F.col("cooc"), F.col("df_i"), F.col("df_j")).alias("sim"),
+    ).where(F.col("sim") >= F.lit(params.min_similarity))
     return track_neighbors(cosine, params.top_k)
 
 
