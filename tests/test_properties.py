@@ -29,30 +29,30 @@ def as_rows(df):
 
 
 @pytest.fixture(scope="module")
-def reference_lists(spark, small_dir):
+def baseline_lists(spark, small_dir):
     return {m: as_rows(df) for m, df in model_lists(ModelInputs.from_folder(spark, small_dir)).items()}
 
 
-def test_lists_do_not_depend_on_partitioning(spark, small_dir, reference_lists):
+def test_lists_do_not_depend_on_partitioning(spark, small_dir, baseline_lists):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
         playlists = tables.playlists(spark, small_dir).repartition(5)
         challenge = tables.challenge(spark, small_dir).repartition(2)
         inputs = ModelInputs(spark, playlists, challenge, tables.holdout(spark, small_dir))
-        assert {m: as_rows(df) for m, df in model_lists(inputs).items()} == reference_lists
+        assert {m: as_rows(df) for m, df in model_lists(inputs).items()} == baseline_lists
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def test_repeated_rows_and_tracks_change_nothing(spark, small_dir, reference_lists):
+def test_repeated_rows_and_tracks_change_nothing(spark, small_dir, baseline_lists):
     playlists = tables.playlists(spark, small_dir)
     doubled_tracks = playlists.withColumn("tracks", F.concat("tracks", "tracks"))
     challenge = tables.challenge(spark, small_dir)
     inputs = ModelInputs(
         spark, doubled_tracks.unionByName(playlists), challenge.unionByName(challenge), tables.holdout(spark, small_dir)
     )
-    assert {m: as_rows(df) for m, df in model_lists(inputs).items()} == reference_lists
+    assert {m: as_rows(df) for m, df in model_lists(inputs).items()} == baseline_lists
 
 
 def test_lists_keep_the_rules_and_metrics_stay_in_range(spark, small_dir):
