@@ -43,6 +43,29 @@ def topk(
     return ranked.where(F.col(rank_col) <= F.lit(n))
 
 
+def topk_split(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    n: int,
+    buckets: Column,
+    spread_by: Column,
+    rank_col: str = "rank",
+) -> DataFrame:
+    """``topk`` for groups that may be very large, in two exact steps.
+
+    A group is first cut to its best ``n`` rows inside each of ``buckets``
+    hash buckets of ``spread_by`` (one task per bucket), then to its best
+    ``n`` over the bucket winners.  The best ``n`` of a group are always
+    among the best ``n`` of their buckets, so the result equals ``topk``;
+    but no task sorts more than one bucket of a hot group.  ``buckets`` is a
+    per-row count, normally derived from the group size.
+    """
+    bucket = F.pmod(F.xxhash64(spread_by), buckets.cast("long")).cast("int")
+    first = topk(df.withColumn("_bucket", bucket), [*keys, "_bucket"], order, n, rank_col="_bucket_rank")
+    return topk(first.drop("_bucket", "_bucket_rank"), keys, order, n, rank_col=rank_col)
+
+
 def bounded_rank(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of the whole frame in ``order``, numbered 1..n.
 

@@ -25,7 +25,7 @@ from cadenza.config import RecommendParams, TrackKnnParams
 from cadenza.functions.columns import fixed_point, from_fixed_point, md5_sample_key
 from cadenza.functions.pairs import co_occurrence_counts
 from cadenza.functions.partitioning import spread
-from cadenza.functions.ranking import topk
+from cadenza.functions.ranking import topk, topk_split
 from cadenza.sources.workspace import checkpoint
 from cadenza.operators.prepare import QUERY_SEEDS_SQL, TRAINING_CELLS_SQL
 from cadenza.operators.ranking import MODEL_BACKFILL_SQL, POOL_SQL, popularity_backfill, rank_candidates
@@ -37,9 +37,9 @@ def sample_track_playlists(
     """``(track_uri, playlist_id, df)``: the playlists each track is scored over.
 
     ``tracks(track_uri, df)`` names the tracks to fit.  The hash order makes
-    the sample exact in size, uniform and the same on every run; the top-cap
-    cut runs partially on the map side, so a track held by a third of all
-    playlists never ships them all to one task.
+    the sample exact in size, uniform and the same on every run.  The cut is
+    made per hash bucket of playlists first and per track after, so a track
+    held by a third of all playlists is never sorted by one task.
     """
     rows = cells.join(tracks.select("track_uri", "df"), "track_uri")
     if cap is None:
@@ -48,7 +48,18 @@ def sample_track_playlists(
     hot = rows.where(F.col("df") > F.lit(cap)).withColumn(
         "_h", md5_sample_key(seed, F.col("track_uri"), F.col("playlist_id"))
     )
-    drawn = topk(hot, ["track_uri"], [F.col("_h").asc(), F.col("playlist_id").asc()], cap, rank_col="_r")
+    # A track held by a third of all playlists is cut in buckets of about
+    # four times the cap before its final cut, so no task sorts all of it.
+    buckets = F.greatest(F.ceil(F.col("df") / F.lit(4 * cap)), F.lit(1))
+    drawn = topk_split(
+        hot,
+        ["track_uri"],
+        [F.col("_h").asc(), F.col("playlist_id").asc()],
+        cap,
+        buckets,
+        F.col("playlist_id"),
+        rank_col="_r",
+    )
     return keep.select("track_uri", "playlist_id", "df").unionByName(
         drawn.select("track_uri", "playlist_id", "df")
     )
@@ -243,7 +254,15 @@ def approx_track_neighbors(
     ``(track_uri, nb_rank, neighbor_uri, cooc_est, sim_est)``.
     """
     rows = cells.join(frequency, "track_uri").withColumn("_h", F.xxhash64(F.col("playlist_id")))
-    sketch = topk(rows, ["track_uri"], [F.col("_h").asc(), F.col("playlist_id").asc()], sketch_size, rank_col="_r")
+    sketch = topk_split(
+        rows,
+        ["track_uri"],
+        [F.col("_h").asc(), F.col("playlist_id").asc()],
+        sketch_size,
+        F.greatest(F.ceil(F.col("df") / F.lit(64 * sketch_size)), F.lit(1)),
+        F.col("playlist_id"),
+        rank_col="_r",
+    )
     sizes = sketch.groupBy("track_uri").agg(F.count(F.lit(1)).alias("_s"))
     hits = (
         sketch.select("track_uri", "playlist_id")

@@ -86,3 +86,15 @@ def test_blocked_pairs_match_unblocked(spark, small_dir):
     blocked = pk.playlist_pairs(inputs.cells, block_size=5)
     plain = pk.playlist_pairs(inputs.cells, block_size=1_000_000)
     assert blocked.exceptAll(plain).count() == 0 and plain.exceptAll(blocked).count() == 0
+
+
+def test_split_top_k_equals_plain_top_k(spark, small_dir):
+    from cadenza.functions.ranking import topk, topk_split
+
+    inputs = ModelInputs.from_folder(spark, small_dir)
+    rows = inputs.cells.join(inputs.frequency, "track_uri").withColumn("_h", F.md5(F.col("playlist_id").cast("string")))
+    order = [F.col("_h").asc(), F.col("playlist_id").asc()]
+    plain = topk(rows, ["track_uri"], order, 3, rank_col="r")
+    split = topk_split(rows, ["track_uri"], order, 3, F.greatest(F.col("df") / F.lit(2), F.lit(1)), F.col("playlist_id"), "r")
+    cols = ["track_uri", "playlist_id", "r"]
+    assert sorted(tuple(x) for x in split.select(cols).collect()) == sorted(tuple(x) for x in plain.select(cols).collect())
