@@ -93,10 +93,23 @@ def popularity_ranking(frequency: DataFrame, pool: int | None = 10_000) -> DataF
     return ranked.select("track_uri", "df", F.col("pop_rank").cast("int"))
 
 
+def pool_prefix(pool_ranking: DataFrame, query_seeds: DataFrame, extra: int) -> DataFrame:
+    """The pool entries any query can reach: ranks up to ``extra + max |seeds|``.
+
+    A query skips at most its own seeds (and, when padding, its model
+    tracks, counted in ``extra``) before its list is full, so later pool
+    entries are never read.  Cutting the pool here bounds the array shipped
+    to every task by the list length and the largest seed set, whatever the
+    pool size.
+    """
+    reach = query_seeds.agg(F.coalesce(F.max(F.size("seeds")), F.lit(0)).alias("_m")).scalar()
+    return pool_ranking.where(F.col("pop_rank") <= reach + F.lit(extra))
+
+
 def pool_tracks(pool_ranking: DataFrame) -> Column:
     """The pool as one array of URIs in pool order (a scalar subquery).
 
-    The array holds at most ``pool`` entries, so it is small enough to be
+    Pass the ``pool_prefix`` that the queries can reach: the array is
     evaluated once and shipped to every task.
     """
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.columns import from_fixed_point
 from cadenza.functions.ranking import topk
-from cadenza.operators.prepare import TRAINING_CELLS_SQL, QUERY_SEEDS_SQL, pool_tracks
+from cadenza.operators.prepare import TRAINING_CELLS_SQL, QUERY_SEEDS_SQL, pool_prefix, pool_tracks
 
 
 def recommend_popular(query_seeds: DataFrame, pool_ranking: DataFrame, k: int = 500) -> DataFrame:
@@ -25,11 +25,12 @@ def recommend_popular(query_seeds: DataFrame, pool_ranking: DataFrame, k: int =
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    pool = pool_tracks(pool_ranking)
+    reachable = pool_prefix(pool_ranking, query_seeds, k)
+    pool = pool_tracks(reachable)
     seeds = F.col("seeds")
     picks = F.slice(F.array_except(F.slice(pool, 1, F.size(seeds) + F.lit(k)), seeds), 1, k)
     listed = query_seeds.select("qid", F.posexplode(picks).alias("pos", "track_uri"))
-    df_of_pool = F.broadcast(pool_ranking.select("track_uri", "df"))
+    df_of_pool = F.broadcast(reachable.select("track_uri", "df"))
     return listed.join(df_of_pool, "track_uri").select(
         "qid", (F.col("pos") + F.lit(1)).cast("int").alias("rank"), "track_uri", "df"
     )
@@ -66,7 +67,8 @@ def popularity_backfill(
     rows, so it is gathered into one array, and only a ``k + |seeds| +
     |model|`` prefix of the pool is scanned for the padding.
     """
-    pool = pool_tracks(pool_ranking)
+    # A query skips at most its seeds and its (at most k) model tracks.
+    pool = pool_tracks(pool_prefix(pool_ranking, query_seeds, 2 * k))
     model = model_lists.groupBy("qid").agg(
         F.array_sort(F.collect_list(F.struct("rank", "track_uri", "score"))).alias("m")
     )

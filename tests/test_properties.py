@@ -98,3 +98,15 @@ def test_split_top_k_equals_plain_top_k(spark, small_dir):
     split = topk_split(rows, ["track_uri"], order, 3, F.greatest(F.col("df") / F.lit(2), F.lit(1)), F.col("playlist_id"), "r")
     cols = ["track_uri", "playlist_id", "r"]
     assert sorted(tuple(x) for x in split.select(cols).collect()) == sorted(tuple(x) for x in plain.select(cols).collect())
+
+
+def test_popularity_reads_only_the_reachable_pool(spark, small_dir):
+    from cadenza.operators import prepare as prep
+
+    inputs = ModelInputs.from_folder(spark, small_dir)
+    full = prep.popularity_ranking(inputs.frequency, None)
+    from_full = as_rows(rk.recommend_popular(inputs.query_seeds, full, 5).withColumn("score", F.lit(None)))
+    from_pool = as_rows(rk.recommend_popular(inputs.query_seeds, inputs.pool(10_000), 5).withColumn("score", F.lit(None)))
+    assert from_full == from_pool
+    most_seeds = inputs.query_seeds.agg(F.max(F.size("seeds"))).first()[0]
+    assert prep.pool_prefix(full, inputs.query_seeds, 5).count() == 5 + most_seeds
