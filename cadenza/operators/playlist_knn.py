@@ -40,9 +40,12 @@ def usable_seeds(known: DataFrame, seed_cap: int | None) -> DataFrame:
 def playlist_overlap(known: DataFrame, cells: DataFrame, seed_cap: int | None = 50_000) -> DataFrame:
     """``(qid, playlist_id, overlap)`` for playlists sharing usable seeds.
 
-    The seed side is small next to the cells, so Spark can broadcast it when
-    its measured size allows and stream the cells past it; the count is
-    combined on the map side before the shuffle on ``(qid, playlist_id)``.
+    Seeds above the cap are dropped before the join, which bounds the rows
+    any one seed can add.  The seed side is hashed over the configured
+    partitions; Spark broadcasts it when its measured size allows, and
+    otherwise shuffles both sides on ``track_uri``, where adaptive execution
+    splits a hot track's partition.  The count is combined on the map side
+    before the shuffle on ``(qid, playlist_id)``.
     """
     seeds = spread(usable_seeds(known, seed_cap).select("qid", "track_uri"), "track_uri")
     return (
