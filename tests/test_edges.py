@@ -148,3 +148,21 @@ def test_json_reader_fails_on_truncated_document(spark, tmp_path):
     (tmp_path / "slice.0-1.json").write_text(text[: len(text) // 2])
     with pytest.raises((PySparkException, Exception)):
         slices.read_playlist_records(spark, str(tmp_path)).collect()
+
+
+def test_slice_conversion_keeps_every_record(spark, tmp_path):
+    folder = tmp_path / "slices"
+    folder.mkdir()
+    (folder / "slice.0-1.json").write_text(json.dumps(_doc("pid", [0, 1], ("tune:track:a", "tune:track:b"))))
+    (folder / "slice.2-3.json").write_text(json.dumps(_doc("playlist_id", [2, 2])))
+    table = slices.convert_slices_to_parquet(spark, str(folder), str(tmp_path / "table"))
+    assert table.columns == list(slices.PLAYLIST_TABLE_COLUMNS)
+    rows = sorted((r["slice"], r["pid"], r["playlist_id"], len(r["tracks"])) for r in table.collect())
+    assert rows == [
+        ("slice.0-1.json", 0, None, 2),
+        ("slice.0-1.json", 1, None, 2),
+        ("slice.2-3.json", None, 2, 1),
+        ("slice.2-3.json", None, 2, 1),
+    ]
+    with pytest.raises(Exception):
+        slices.convert_slices_to_parquet(spark, str(folder), str(tmp_path / "table"))
