@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.columns import normalize_text, resolved_id, utc_date, valid_uris
 from cadenza.functions.ranking import bounded_rank
 from cadenza.operators.prepare import has_id
+from cadenza.sources.workspace import write_table
 
 TOP_N = 20
 
@@ -201,22 +202,79 @@ def dataset_summary_counts(playlists: DataFrame) -> DataFrame:
     )
 
 
+def _valid_entries() -> Column:
+    return F.filter("tracks", lambda t: t["track_uri"].isNotNull() & (t["track_uri"] != F.lit("")))
+
+
+def record_profile(playlists: DataFrame) -> DataFrame:
+    """One row per distinct record with an id, holding every value the
+    statistics report ranks or counts.
+
+    Finding exact copies needs the whole record, so this is the only step
+    of the report that reads whole records; every section is computed from
+    its narrow output.
+    """
+    valid = _valid_entries()
+    return distinct_records(
+        playlists,
+        [
+            F.col("name"),
+            normalize_text(F.col("name")).alias("title"),
+            normalize_text(F.col("description")).alias("description"),
+            (F.col("description").isNotNull() & (F.trim(F.col("description")) != F.lit(""))).alias("has_desc"),
+            F.col("num_edits"),
+            utc_date(F.col("modified_at")).alias("modified_date"),
+            F.col("num_tracks"),
+            F.col("num_followers"),
+            F.size("tracks").alias("n_entries"),
+            F.transform(valid, lambda t: F.concat(t["track_name"], F.lit(" by "), t["artist_name"])).alias(
+                "track_labels"
+            ),
+            F.transform(valid, lambda t: t["artist_name"]).alias("artist_names"),
+        ],
+    )
+
+
+def _top_entries(profile: DataFrame, array_col: str, label: str, n: int) -> DataFrame:
+    values = profile.select(F.explode(array_col).alias(label))
+    return _top(values, label, label, n)
+
+
 def dataset_statistics_report(playlists: DataFrame, n: int = TOP_N) -> DataFrame:
-    """The summary counts and every top-``n`` ranking as ``(section, rank, label, count)``."""
-    s = dataset_summary(playlists)
-    summary_labels = [
-        ("playlists", "n_playlists"),
-        ("entries", "n_entries"),
-        ("unique_tracks", "n_tracks"),
-        ("unique_albums", "n_albums"),
-        ("unique_artists", "n_artists"),
-        ("unique_titles", "n_titles"),
-        ("unique_normalized_titles", "n_normalized_titles"),
-        ("with_description", "n_with_description"),
+    """The summary counts and every top-``n`` ranking as ``(section, rank, label, count)``.
+
+    Records are de-duplicated once into ``record_profile``, which is written
+    as a table below the checkpoint folder; the rankings and record counts are computed from it, and
+    only the distinct URI counts read the raw entries again (copies do not
+    change a distinct count).
+    """
+    profile = write_table(record_profile(playlists), "record-profile")
+    records = profile.agg(
+        F.count(F.lit(1)).cast("long").alias("n_playlists"),
+        F.coalesce(F.sum("n_entries"), F.lit(0)).cast("long").alias("n_entries"),
+        F.count_if("has_desc").cast("long").alias("n_with_description"),
+        F.count_distinct("name").cast("long").alias("n_titles"),
+        F.count_distinct("title").cast("long").alias("n_normalized_titles"),
+    )
+    uris = playlists.where(has_id()).select(F.explode("tracks").alias("t")).agg(
+        F.count_distinct(F.when(F.col("t.track_uri") != F.lit(""), F.col("t.track_uri"))).cast("long").alias("n_tracks"),
+        F.count_distinct(F.when(F.col("t.album_uri") != F.lit(""), F.col("t.album_uri"))).cast("long").alias("n_albums"),
+        F.count_distinct(F.when(F.col("t.artist_uri") != F.lit(""), F.col("t.artist_uri"))).cast("long").alias("n_artists"),
+    )
+    u = {c: uris.select(c).scalar() for c in ("n_tracks", "n_albums", "n_artists")}
+    summary_values = [
+        ("playlists", F.col("n_playlists")),
+        ("entries", F.col("n_entries")),
+        ("unique_tracks", u["n_tracks"]),
+        ("unique_albums", u["n_albums"]),
+        ("unique_artists", u["n_artists"]),
+        ("unique_titles", F.col("n_titles")),
+        ("unique_normalized_titles", F.col("n_normalized_titles")),
+        ("with_description", F.col("n_with_description")),
     ]
-    summary = s.select(
+    summary = records.select(
         F.explode(
-            F.array(*[F.struct(F.lit(lbl).alias("label"), F.col(c).cast("long").alias("count")) for lbl, c in summary_labels])
+            F.array(*[F.struct(F.lit(lbl).alias("label"), v.cast("long").alias("count")) for lbl, v in summary_values])
         ).alias("x")
     ).select(
         F.lit("summary").alias("section"),
@@ -225,17 +283,18 @@ def dataset_statistics_report(playlists: DataFrame, n: int = TOP_N) -> DataFrame
         F.col("x.count").alias("count"),
     )
     parts = [
-        ("titles", top_titles(playlists, n), "title", None),
-        ("tracks", top_tracks(playlists, n), "label", None),
-        ("artists", top_artists(playlists, n), "artist_name", None),
-        ("edits", edits_histogram(playlists, n), "num_edits", None),
-        ("modified", modified_histogram(playlists, n), "modified_date", "yyyy-MM-dd"),
-        ("lengths", length_histogram(playlists, n), "num_tracks", None),
-        ("followers", followers_histogram(playlists, n), "num_followers", None),
-        ("descriptions", top_descriptions(playlists, n), "description", None),
+        ("titles", _top(profile, "title", "title", n), None),
+        ("tracks", _top_entries(profile, "track_labels", "label", n), None),
+        ("artists", _top_entries(profile, "artist_names", "artist_name", n), None),
+        ("edits", _top(profile, "num_edits", "num_edits", n), None),
+        ("modified", _top(profile, "modified_date", "modified_date", n), "yyyy-MM-dd"),
+        ("lengths", _top(profile, "num_tracks", "num_tracks", n), None),
+        ("followers", _top(profile, "num_followers", "num_followers", n), None),
+        ("descriptions", _top(profile, "description", "description", n), None),
     ]
     out = summary
-    for section, frame, col, fmt in parts:
+    for section, frame, fmt in parts:
+        col = frame.columns[1]
         label = F.date_format(F.col(col), fmt) if fmt else F.col(col).cast("string")
         out = out.unionByName(
             frame.select(F.lit(section).alias("section"), "rank", label.alias("label"), "count")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from cadenza.operators import evaluation as ev
 from cadenza.operators import prepare as prep
 from cadenza.sources import tables
-from cadenza.sources.workspace import work_path
+from cadenza.sources.workspace import write_table
 
 
 def persist_table(df: DataFrame, name: str) -> DataFrame:
@@ -18,10 +18,7 @@ def persist_table(df: DataFrame, name: str) -> DataFrame:
     The written table cuts the lineage, survives lost executors and is read
     by later stages without recomputing its inputs.
     """
-    spark = df.sparkSession
-    path = work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return write_table(df, name)
 
 
 class ModelInputs:

@@ -47,3 +47,16 @@ def checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     return df.checkpoint(eager=True)
 
+
+
+def write_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new folder below the checkpoint folder and
+    read it back.
+
+    Like a reliable checkpoint, the table cuts the lineage and survives lost
+    executors, but ``df`` is computed only once.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
