@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadenza.sources.workspace import write_table
+
 _LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -80,18 +82,15 @@ def bounded_rank(df: DataFrame, order: Sequence[Column], n: int, rank_col: str =
 def dense_index(df: DataFrame, order: Sequence[Column], index_col: str = "idx") -> DataFrame:
     """Number every row 0..count-1 in ``order`` without a single-task sort.
 
-    The frame is range-partitioned and sorted, checkpointed so that the
+    The frame is range-partitioned and sorted, written once so that the
     partitioning is fixed, then each row gets its position inside its
     partition plus the number of rows in all earlier partitions.  Only the
     per-partition counts, one row per partition, meet in one place.
     """
-    spark = df.sparkSession
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered = ordered.withColumn("_part", F.spark_partition_id())
     ordered = ordered.withColumn("_mono", F.monotonically_increasing_id())
-    from cadenza.sources.workspace import checkpoint
-
-    ordered = checkpoint(spark, ordered)
+    ordered = write_table(ordered, "dense-index")
     # monotonically_increasing_id puts the partition in the upper 31 bits.
     local = F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1))
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

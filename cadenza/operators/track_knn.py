@@ -26,7 +26,7 @@ from cadenza.functions.columns import fixed_point, from_fixed_point, md5_sample_
 from cadenza.functions.pairs import co_occurrence_counts
 from cadenza.functions.partitioning import spread
 from cadenza.functions.ranking import topk, topk_split
-from cadenza.sources.workspace import checkpoint
+from cadenza.sources.workspace import write_table
 from cadenza.operators.prepare import QUERY_SEEDS_SQL, TRAINING_CELLS_SQL
 from cadenza.operators.ranking import MODEL_BACKFILL_SQL, POOL_SQL, popularity_backfill, rank_candidates
 
@@ -70,11 +70,11 @@ def track_codes(frequency: DataFrame) -> DataFrame:
 
     Pairs of tracks are counted on these ids instead of on URIs, which
     shrinks every pair row in the largest shuffle of the fit to two longs.
-    The ids are fixed by a reliable checkpoint, so every use sees the same
+    The ids are fixed by writing the table once, so every use sees the same
     ids even when a lost task is recomputed.
     """
     coded = frequency.select("track_uri", F.monotonically_increasing_id().alias("tid"), "df")
-    return checkpoint(frequency.sparkSession, coded)
+    return write_table(coded, "track-codes")
 
 
 def coded_cooccurrence(
