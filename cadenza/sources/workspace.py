@@ -42,11 +42,10 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/cadenza-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint."""
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
-
+def remove_on_exit(spark: SparkSession, path: str) -> None:
+    """Have the session's own JVM delete ``path``, a work table of this run, when it ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
 
 
 def write_table(df: DataFrame, name: str) -> DataFrame:
@@ -54,9 +53,10 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     read it back.
 
     Like a reliable checkpoint, the table cuts the lineage and survives lost
-    executors, but ``df`` is computed only once.
+    executors, but ``df`` is computed only once.  It goes when the session ends.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
     df.write.parquet(path)
+    remove_on_exit(spark, path)
     return spark.read.parquet(path)
