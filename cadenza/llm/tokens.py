@@ -21,16 +21,16 @@ _WHITE = r"\s\x85\x1c-\x1f"
 _PART_START = re.compile(rf"(?= [^{_WHITE}])")
 #: A space beside other white space, where a plain split at spaces would cut too often.
 _CLOSE_SPACES = re.compile(rf" [{_WHITE}]")
-_LETTER = "A-Za-zß-öø-ÿ"
-#: Between a letter and a stop, a stop and a line end, a line end and a letter.
-_WORD_END = re.compile(rf"(?<=[{_LETTER}])(?=[.,\n])|(?<=[.,])(?=\n)|(?<=[^{_WHITE}]\n)(?=[{_LETTER}])")
+_LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Between a letter and a sign or line end, a stop and a line end, a line end and a letter.
+_WORD_END = re.compile(rf"(?<=[{_LETTER}])(?=[!-/:-@\[-`{{}}~\n])|(?<=[.,])(?=\n)|(?<=[^{_WHITE}]\n)(?=[{_LETTER}])")
 _PLAIN_WORD = re.compile(rf" ?[{_LETTER}]+")
 #: Byte-level vocabularies write a byte that has no visible Latin-1 character as one from 256 on.
 _HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
 _BYTE_MARKS = {byte: 256 + place for place, byte in enumerate(_HIDDEN_BYTES)}
 _SPACE_MARK = chr(_BYTE_MARKS[32])
-#: Parts, and as many words, that a Python worker keeps: about 150 MB.
-MAX_PARTS = 400_000
+#: Parts and words that a Python worker keeps: about 150 MB.
+MAX_PARTS = 800_000
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -45,33 +45,25 @@ def _marked(word: str) -> str:
     return word.encode().decode("latin-1").translate(_BYTE_MARKS)
 
 
-class _Words(dict):
-    """Ids of words by their text; encodes those that are missing."""
+class _Ids(dict):
+    """Ids of parts and words by their text; finds those that are missing."""
 
     def __init__(self, tokenizer):
         super().__init__()
         self._encode = tokenizer.encode
         self._merge = tokenizer.model.tokenize
 
-    def __missing__(self, word: str) -> bytes:
-        if _PLAIN_WORD.fullmatch(word):
-            marked = word.replace(" ", _SPACE_MARK) if word.isascii() else _marked(word)
-            ids = [token.id for token in self._merge(marked)]
-        else:
-            ids = self._encode(word, add_special_tokens=False).ids
-        self[word] = found = array("I", ids).tobytes()
-        return found
-
-
-class _Parts(dict):
-    """Ids of parts by their text, put together from those of their words."""
-
-    def __init__(self, words: _Words):
-        super().__init__()
-        self._words = words
-
     def __missing__(self, part: str) -> bytes:
-        self[part] = found = b"".join([self._words[word] for word in _WORD_END.split(part)])
+        if _PLAIN_WORD.fullmatch(part):
+            marked = part.replace(" ", _SPACE_MARK) if part.isascii() else _marked(part)
+            found = array("I", [token.id for token in self._merge(marked)]).tobytes()
+        else:
+            words = _WORD_END.split(part)
+            if len(words) > 1:
+                found = b"".join([self[word] for word in words])
+            else:
+                found = array("I", self._encode(part, add_special_tokens=False).ids).tobytes()
+        self[part] = found
         return found
 
 
@@ -82,22 +74,20 @@ class TokenEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._words = _Words(Tokenizer.from_file(path))
-        self._parts = _Parts(self._words)
+        self._ids = _Ids(Tokenizer.from_file(path))
         self._max_parts = max_parts
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text as unsigned 32-bit integers; null has none."""
         if not text:
             return np.empty(0, dtype="<u4")
-        for kept in (self._parts, self._words):
-            if len(kept) > self._max_parts:
-                kept.clear()
+        ids = self._ids
+        if len(ids) > self._max_parts:
+            ids.clear()
         if text.endswith(" ") or _CLOSE_SPACES.search(text):
             parts = _PART_START.split(text)
         else:
             parts = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        ids = self._parts
         return np.frombuffer(b"".join([ids[part] for part in parts]), dtype="<u4")
 
 
