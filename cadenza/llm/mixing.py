@@ -61,7 +61,7 @@ def share_targets(sizes: Sequence[int], weights: Sequence[float], max_repeats: f
         weight = sum(weights[i] for i in still_open)
         full = [i for i in still_open if left * weights[i] / weight > max_repeats * sizes[i]]
         for i in full or still_open:
-            targets[i] = max_repeats * sizes[i] if full else left * weights[i] / weight
+            targets[i] = float(max_repeats * sizes[i]) if full else left * weights[i] / weight
         if not full:
             break
         left -= sum(targets[i] for i in full)
