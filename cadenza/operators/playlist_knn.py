@@ -41,13 +41,13 @@ def playlist_overlap(known: DataFrame, cells: DataFrame, seed_cap: int | None =
     """``(qid, playlist_id, overlap)`` for playlists sharing usable seeds.
 
     Seeds above the cap are dropped before the join, which bounds the rows
-    any one seed can add.  The seed side is hashed over the configured
-    partitions; Spark broadcasts it when its measured size allows, and
-    otherwise shuffles both sides on ``track_uri``, where adaptive execution
-    splits a hot track's partition.  The count is combined on the map side
-    before the shuffle on ``(qid, playlist_id)``.
+    any one seed can add.  Spark broadcasts the seed side when its measured
+    size allows, and otherwise shuffles both sides on ``track_uri``.  No
+    partitioning is asked for here, so adaptive execution is free to split a
+    hot track's partition.  The count is combined on the map side before the
+    shuffle on ``(qid, playlist_id)``.
     """
-    seeds = spread(usable_seeds(known, seed_cap).select("qid", "track_uri"), "track_uri")
+    seeds = usable_seeds(known, seed_cap).select("qid", "track_uri")
     return (
         seeds.join(cells, "track_uri")
         .groupBy("qid", "playlist_id")

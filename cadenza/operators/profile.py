@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from cadenza.functions.columns import normalize_text, resolved_id, utc_date, valid_uris
 from cadenza.functions.ranking import bounded_rank
@@ -22,9 +23,22 @@ from cadenza.sources.workspace import write_table
 TOP_N = 20
 
 
+def _nulls(playlists: DataFrame) -> list[Column]:
+    """Which values of a row are null, in columns and in the entries of nested tables.
+
+    Spark's hashes pass over nulls, so without these a value would hash alike in either of two columns.
+    """
+    flags = [F.col(name).isNull() for name in playlists.columns]
+    for field in playlists.schema:
+        if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StructType):
+            for part in field.dataType.elementType.names:
+                flags.append(F.transform(F.col(field.name)[part], F.isnull))
+    return flags
+
+
 def with_record_key(playlists: DataFrame) -> DataFrame:
     """Add ``_rec``, a 128-bit content key of the whole row, and ``_id``."""
-    cols = [F.col(c) for c in playlists.columns]
+    cols = [*(F.col(c) for c in playlists.columns), *_nulls(playlists)]
     return playlists.select(
         "*",
         resolved_id().alias("_id"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.columns import from_fixed_point
 from cadenza.functions.ranking import topk
 from cadenza.operators.prepare import TRAINING_CELLS_SQL, QUERY_SEEDS_SQL, pool_prefix, pool_tracks
+from cadenza.sources.workspace import remove_on_exit, work_path
 
 
 def recommend_popular(query_seeds: DataFrame, pool_ranking: DataFrame, k: int = 500) -> DataFrame:
@@ -162,11 +163,14 @@ def validate_recommendations(
 
 
 def assert_valid(violations: DataFrame, what: str = "recommendations") -> None:
-    """Strict mode: raise when any violation exists, naming a few of them."""
-    sample = violations.limit(5).collect()
-    if sample:
-        shown = ", ".join(f"{r['qid']}:{r['rule']}" for r in sample)
-        raise ValueError(f"invalid {what}: {shown} ...")
+    """Strict mode: raise when any violation exists, and say where all of them are written."""
+    spark = violations.sparkSession
+    path = work_path(spark, "violations")
+    violations.write.parquet(path)
+    count = spark.read.parquet(path).count()
+    if count:
+        raise ValueError(f"invalid {what}: {count} violations, listed in {path}")
+    remove_on_exit(spark, path)
 
 
 # ------------------------------------------------------- reference SQL ----

@@ -185,8 +185,7 @@ def track_knn_scores(
     """
     term = seed_weight(n_playlists, F.col("df"), idf) * F.col("sim")
     return (
-        spread(known, "track_uri")
-        .join(neighbors.select("track_uri", "neighbor_uri", "sim"), "track_uri")
+        known.join(neighbors.select("track_uri", "neighbor_uri", "sim"), "track_uri")
         .select("qid", F.col("neighbor_uri").alias("track_uri"), fixed_point(term).alias("term_fp"))
         .groupBy("qid", "track_uri")
         .agg(F.sum("term_fp").alias("score_fp"), F.count(F.lit(1)).cast("long").alias("n_seeds"))
@@ -239,7 +238,7 @@ def track_similarity_matrix(
 def approx_track_neighbors(
     cells: DataFrame,
     frequency: DataFrame,
-    sketch_size: int = 256,
+    sketch_size: int = 2_048,
     top_k: int = 100,
     min_similarity: float = 0.01,
 ) -> DataFrame:
@@ -248,8 +247,9 @@ def approx_track_neighbors(
     Each track keeps the ``sketch_size`` playlists with the smallest 64-bit
     hash of the id (one hash for all tracks, so sketches are consistent).
     The share of a track's sketch that holds j estimates ``cooc(i, j) /
-    df(i)``; scaled by ``df(i)`` it gives an estimated co-occurrence and
-    cosine.  Work per track is bounded by the sketch size instead of
+    df(i)``.  Where the sketch is a sample, the share is lowered by its
+    standard error, so that a chance hit does not lift a rare track, and the
+    overlap never exceeds the smaller of both tracks.  Work per track is bounded by the sketch size instead of
     ``df(i)``, which makes the whole catalogue affordable.  Output
     ``(track_uri, nb_rank, neighbor_uri, cooc_est, sim_est)``.
     """
@@ -277,7 +277,8 @@ def approx_track_neighbors(
         hits.join(sizes, "track_uri")
         .join(f_i, "track_uri")
         .join(f_j, "neighbor_uri")
-        .withColumn("cooc_est", F.col("_hits").cast("double") * F.col("df_i").cast("double") / F.col("_s").cast("double"))
+        .withColumn("_sure", F.col("_hits") - F.when(F.col("_s") < F.col("df_i"), F.sqrt("_hits")).otherwise(0.0))
+        .withColumn("cooc_est", F.least(F.col("_sure") * F.col("df_i") / F.col("_s"), F.col("df_j").cast("double")))
         .withColumn("sim_est", F.col("cooc_est") / F.sqrt((F.col("df_i") * F.col("df_j")).cast("double")))
         .where(F.col("sim_est") >= F.lit(min_similarity))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cadenza.config import EvalParams, PlaylistKnnParams, RecommendParams, TrackKnnParams
 from cadenza.operators import evaluation as ev
-from cadenza.operators import ingest
+from cadenza.operators import cold_start, ingest
 from cadenza.operators import playlist_knn as pk
 from cadenza.operators import prepare as prep
 from cadenza.operators import profile as pf
@@ -370,6 +370,19 @@ def recommend_track_knn_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.track_knn_lists(i, runs.fit_neighbors(i))
 
 
+def title_cold_start_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists for queries that give only a title."""
+    i, k = _inputs(spark, data_dir, True), RecommendParams().k
+    return cold_start.recommend_by_title(i.playlists, i.challenge, i.query_seeds, i.cells, i.pool(2 * k), k)
+
+
+def artist_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track-neighbourhood lists padded by the seeds' artists before global popularity."""
+    i = _inputs(spark, data_dir, True)
+    model = persist_table(runs.track_knn_lists(i, runs.fit_neighbors(i)).where("source = 'model'"), "model-lists")
+    return cold_start.artist_backfill(i.playlists, i.challenge, i.query_seeds, i.frequency, model, i.pool())
+
+
 def track_similarity_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _inputs(spark, data_dir)
     return tk.track_similarity_matrix(i.cells, i.frequency)

@@ -3,9 +3,12 @@ their error bounds against the exact ones."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.operators import prepare as prep
 from cadenza.operators import profile as pf
 from cadenza.operators import track_knn as tk
 from cadenza.plans import jobs
@@ -80,3 +83,31 @@ def test_sketched_neighbours_are_exact_when_every_track_fits(spark, small_dir):
     assert rows
     for r in rows:
         assert r["sim_est"] == pytest.approx(exact_sim[(r["track_uri"], r["neighbor_uri"])], abs=1e-9)
+
+
+def test_small_sketches_find_the_neighbours_of_frequent_tracks(spark):
+    """Tracks in 600 playlists, sketched with 128: the best ten stay, and no cosine exceeds 1."""
+    draw = random.Random(4)
+    rows = []
+    for playlist in range(600):
+        rows.append((playlist, "hot"))
+        rows += [(playlist, f"friend{i}") for i in range(10) if draw.random() < 0.9 - 0.03 * i]
+        rows += [(playlist, f"rare{draw.randrange(2000)}") for _ in range(5)]
+    cells = spark.createDataFrame(sorted(set(rows)), "playlist_id long, track_uri string")
+    found = tk.approx_track_neighbors(cells, prep.track_frequency(cells), sketch_size=128).collect()
+    best = {row["neighbor_uri"] for row in found if row["track_uri"] == "hot" and row["nb_rank"] <= 10}
+    assert best == {f"friend{i}" for i in range(10)}
+    assert max(row["sim_est"] for row in found) <= 1 + 1e-9
+
+
+def test_records_that_differ_only_in_which_value_is_null_stay_apart(spark):
+    schema = "pid long, playlist_id long, name string, description string, tracks array<struct<a: string, b: string>>"
+    rows = [
+        (7, None, "x", None, [("u", None)]),
+        (None, 7, "x", None, [("u", None)]),
+        (7, None, None, "x", [("u", None)]),
+        (7, None, "x", None, [(None, "u")]),
+        (7, None, "x", None, [("u", None)]),
+    ]
+    keyed = pf.with_record_key(spark.createDataFrame(rows, schema))
+    assert keyed.select("_rec").distinct().count() == 4
