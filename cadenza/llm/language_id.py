@@ -66,9 +66,11 @@ class LanguageModel:
 
 def _log_frequencies(counts: dict[str, np.ndarray], totals: np.ndarray) -> dict[str, np.ndarray]:
     """Smoothed log frequencies; keys that no language has seen twice carry no weight."""
-    half = np.float64(0.5)
-    rows = {key: row for key, row in counts.items() if row.sum() > 1}
-    return {key: np.log((row + half) / (totals + half * len(rows) + 1)).astype(np.float32) for key, row in rows.items()}
+    kept = [key for key, row in counts.items() if sum(row) > 1]
+    if not kept:
+        return {}
+    table = np.array([counts[key] for key in kept], dtype=np.float64)
+    return dict(zip(kept, np.log((table + 0.5) / (totals + 0.5 * len(kept) + 1)).astype(np.float32).tolist()))
 
 
 def fit_language_model(
@@ -99,13 +101,14 @@ def fit_language_model(
     )
     matrix = np.column_stack([counted.column(i + 1).to_numpy() for i in range(len(languages))]).astype(np.int64)
     words = dict(zip(counted.column(0).to_pylist(), matrix))
-    grams: dict[str, np.ndarray] = {}
-    for word, row in words.items():
+    grams: dict[str, list[int]] = {}
+    for word, row in zip(words, matrix.tolist()):
         marked = f"^{word}$"
         for length in range(1, LONGEST_GRAM + 1):
             for i in range(len(marked) - length + 1):
                 gram = marked[i : i + length]
-                grams[gram] = grams[gram] + row if gram in grams else row
+                known = grams.get(gram)
+                grams[gram] = row if known is None else [a + b for a, b in zip(known, row)]
     totals = matrix.sum(axis=0)
     return LanguageModel(languages, _log_frequencies(words, totals), _log_frequencies(grams, totals))
 
