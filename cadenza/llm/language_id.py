@@ -12,65 +12,70 @@ language, so it fits every executor.  All texts are then scored whole.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 LONGEST_GRAM = 5
-_WORD = re.compile(r"[^\W\d_]+")
-#: Scores of words kept per Python worker.
-_MAX_CACHED = 300_000
+_WORD = regex.compile(r"\p{L}+")
 
 
+@dataclass
 class LanguageModel:
-    """Log frequencies per language of words and n-grams."""
+    """Log frequencies, one row for each word or n-gram and one column for each language."""
 
-    def __init__(self, languages: list[str], words: dict[str, np.ndarray], grams: dict[str, np.ndarray]):
-        self.languages, self.words, self.grams = languages, words, grams
-        self._cached: dict[str, np.ndarray] = {}
+    languages: list[str]
+    words: dict[str, int]
+    grams: dict[str, int]
+    log_frequencies: np.ndarray
 
-    def _score_word(self, word: str) -> np.ndarray:
-        if word in self.words:
-            return self.words[word]
+    def _longest_known_grams(self, word: str) -> list[int]:
         marked = f"^{word}$"
         for length in range(LONGEST_GRAM, 0, -1):
-            known = [
-                self.grams[gram]
-                for gram in (marked[i : i + length] for i in range(len(marked) - length + 1))
-                if gram in self.grams
-            ]
+            grams = (marked[i : i + length] for i in range(len(marked) - length + 1))
+            known = [self.grams[gram] for gram in grams if gram in self.grams]
             if known:
-                return np.mean(known, axis=0, dtype=np.float32)
-        return np.zeros(len(self.languages), dtype=np.float32)
+                return known
+        return []
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most likely language of a whole text and its share of the probability."""
         counts = Counter(_WORD.findall(text.lower())) if text else None
         if not counts or not self.languages:
             return UNKNOWN, 0.0
-        if len(self._cached) > _MAX_CACHED:
-            self._cached.clear()
-        for word in counts.keys() - self._cached.keys():
-            self._cached[word] = self._score_word(word)
-        scores = np.array(list(counts.values()), dtype=np.float64) @ np.array([self._cached[word] for word in counts])
+        rows: list[int] = []
+        weights: list[float] = []
+        for word, count in counts.items():
+            row = self.words.get(word)
+            if row is not None:
+                rows.append(row)
+                weights.append(count)
+            elif known := self._longest_known_grams(word):
+                rows += known
+                weights += [count / len(known)] * len(known)
+        scores = np.array(weights, dtype=np.float64) @ self.log_frequencies[np.array(rows, dtype=np.int64)]
         chances = np.exp(scores - scores.max())
         best = int(scores.argmax())
         return self.languages[best], float(chances[best] / chances.sum())
 
 
-def _log_frequencies(counts: dict[str, np.ndarray], totals: np.ndarray) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies; keys that no language has seen twice carry no weight."""
-    kept = [key for key, row in counts.items() if sum(row) > 1]
-    if not kept:
-        return {}
-    table = np.array([counts[key] for key in kept], dtype=np.float64)
-    return dict(zip(kept, np.log((table + 0.5) / (totals + 0.5 * len(kept) + 1)).astype(np.float32).tolist()))
+def _grams(word: Column) -> Column:
+    """All n-grams of a word between its marks, shortest first."""
+    marked = F.concat(F.lit("^"), word, F.lit("$"))
+    starts = F.sequence(F.lit(1), F.length(marked))
+
+    def of_length(length: int) -> Column:
+        cut = F.transform(starts, lambda start: marked.substr(start, F.lit(length)))
+        return F.filter(cut, lambda gram: F.length(gram) == length)
+
+    return F.concat(*(of_length(length) for length in range(1, LONGEST_GRAM + 1)))
 
 
 def fit_language_model(
@@ -80,37 +85,39 @@ def fit_language_model(
 
     The texts are chosen by a hash of their ids, so a rerun chooses the same.
     Rows without text or language teach nothing; without any rows the model
-    knows no language.
+    knows no language.  Words and n-grams that occur once carry no weight.
     """
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     sizes = {row[0]: row[1] for row in usable.groupBy(lang_col).count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], {}, {}, np.zeros((0, 0)))
     shares = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, max_texts / sizes[lang]))))
     chosen = usable.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < shares[F.col(lang_col)] * 1_000_000)
     letters = F.regexp_extract_all(F.lower(text_col), F.lit(r"(\p{L}+)"), 1)
-    counted = (
+    names = [f"language_{i}" for i in range(len(languages))]
+    words = (
         chosen.select(F.col(lang_col).alias("lang"), F.explode(letters).alias("word"))
         .groupBy("word")
-        .pivot("lang", languages)
-        .count()
-        .na.fill(0)
-        .where(" + ".join(f"`{lang}`" for lang in languages) + " > 1")
+        .agg(*(F.count_if(F.col("lang") == lang).alias(name) for name, lang in zip(names, languages)))
+        .where(sum(F.col(name) for name in names) > 1)
+    )
+    as_keys = F.transform(_grams(F.col("word")), lambda gram: F.struct(F.lit(False).alias("whole"), gram.alias("key")))
+    whole_word = F.array(F.struct(F.lit(True).alias("whole"), F.col("word").alias("key")))
+    counted = (
+        words.select(F.explode(F.concat(whole_word, as_keys)).alias("part"), *names)
+        .groupBy("part.whole", "part.key")
+        .agg(*(F.sum(name).alias(name) for name in names))
         .toArrow()
     )
-    matrix = np.column_stack([counted.column(i + 1).to_numpy() for i in range(len(languages))]).astype(np.int64)
-    words = dict(zip(counted.column(0).to_pylist(), matrix))
-    grams: dict[str, list[int]] = {}
-    for word, row in zip(words, matrix.tolist()):
-        marked = f"^{word}$"
-        for length in range(1, LONGEST_GRAM + 1):
-            for i in range(len(marked) - length + 1):
-                gram = marked[i : i + length]
-                known = grams.get(gram)
-                grams[gram] = row if known is None else [a + b for a, b in zip(known, row)]
-    totals = matrix.sum(axis=0)
-    return LanguageModel(languages, _log_frequencies(words, totals), _log_frequencies(grams, totals))
+    whole = counted["whole"].to_numpy()
+    counts = np.column_stack([counted[name].to_numpy() for name in names]).astype(np.float64)
+    totals, smoothing = counts[whole].sum(axis=0), np.where(whole, whole.sum(), (~whole).sum())[:, None] * 0.5
+    rows: dict[bool, dict[str, int]] = {True: {}, False: {}}
+    for row, (is_word, key) in enumerate(zip(whole.tolist(), counted["key"].to_pylist())):
+        rows[is_word][key] = row
+    frequencies = np.log((counts + 0.5) / (totals + smoothing + 1)).astype(np.float32)
+    return LanguageModel(languages, rows[True], rows[False], frequencies)
 
 
 def identify_languages(
@@ -122,13 +129,12 @@ def identify_languages(
     scores go to the language that comes first by name.  Repeated rows get the
     same answer; an empty table gives an empty result; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.words, model.grams))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     types = pa.schema({"id": pa.int64(), "lang_pred": pa.string(), "score": pa.float64()})
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = LanguageModel(*shared.value)
         for batch in batches:
-            found = [own.predict(text) for text in batch.column(1).to_pylist()]
+            found = [shared.value.predict(text) for text in batch.column(1).to_pylist()]
             columns = [batch.column(0), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found])]
             yield pa.record_batch([columns[0], columns[1], columns[2].cast(pa.float64())], schema=types)
 
