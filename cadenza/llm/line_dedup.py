@@ -154,7 +154,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "doc_id",
     pairs = write_table(
         runs.join(broadcast_up_to(shared), "run").where("first < id").select("id", "first").distinct(), "line-pairs"
     )
-    later = lines.select("id", "lines", "counts").dropDuplicates(["id"])
+    paired = pairs.select(F.explode(F.array("id", "first")).alias("id")).distinct()
+    # Written, so that both joins read a table and Spark can split a document that many others repeat.
+    later = write_table(
+        lines.select("id", "lines", "counts").join(paired, "id", "left_semi").dropDuplicates(["id"]), "paired-lines"
+    )
     earlier = later.select(F.col("id").alias("first"), F.col("lines").alias("earlier"))
     both = pairs.join(later, "id").join(earlier, "first").select("id", "lines", "counts", "earlier")
     aligned = both.mapInArrow(_aligned(min_words), "id long, repeated array<int>").where(F.size("repeated") > 0)
