@@ -16,7 +16,7 @@ def component_ids(links: DataFrame, left: str, right: str) -> DataFrame:
     of them, first those above the node, then those below it, until every link
     leads to the smallest id of its component.  Neighbours are never gathered:
     each step is a minimum per node and a join, and links are written after
-    each round.
+    each round.  Rounds end when every node has one link, to a node that has none.
     """
     edges = write_table(
         links.where(F.col(left) != F.col(right))
@@ -24,8 +24,7 @@ def component_ids(links: DataFrame, left: str, right: str) -> DataFrame:
         .distinct(),
         "component-edges",
     )
-    state = _state(edges)
-    while True:
+    while not _only_stars(edges):
         turned = edges.select(F.col("low").alias("high"), F.col("high").alias("low"))
         ties = edges.unionByName(turned)
         least = ties.groupBy("high").agg(F.min("low").alias("least"))
@@ -39,12 +38,12 @@ def component_ids(links: DataFrame, left: str, right: str) -> DataFrame:
         least = large.groupBy("high").agg(F.min("low").alias("least"))
         small = large.join(least, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
         edges = write_table(small.unionByName(least.toDF("high", "low")).distinct(), "component-small-stars")
-        before, state = state, _state(edges)
-        if state == before:
-            return edges.toDF("id", "component_id")
+    return edges.toDF("id", "component_id")
 
 
-def _state(edges: DataFrame) -> tuple:
-    """The number of edges and a sum over them that changes when any edge does."""
-    digest = F.xxhash64("high", "low").cast("decimal(38,0)")
-    return tuple(edges.agg(F.count("*"), F.sum(digest)).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each node is tied to one smaller node at most, which is tied to no smaller one."""
+    above = edges.select(F.col("low").alias("node"), F.lit(0).alias("links")).distinct()
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("links")).unionByName(above)
+    linked = ends.groupBy("node").agg(F.sum("links").alias("links"), F.count("*").alias("ends"))
+    return linked.where("links > 0 AND ends > 1").isEmpty()

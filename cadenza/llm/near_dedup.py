@@ -21,15 +21,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.components import component_ids
 from cadenza.llm.tables import broadcast_up_to
-from cadenza.llm.text import ascii_lower, window_hashes, words
 from cadenza.sources.workspace import write_table
 
 SHINGLE_WORDS = 5
@@ -46,6 +47,14 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+@lru_cache(maxsize=256)
+def _lenders(bins: int, block: int, attempts: int = 64) -> np.ndarray:
+    """The bins that each empty bin (columns) asks for a value, attempt by attempt (rows)."""
+    attempt = np.arange(block * attempts + 1, (block + 1) * attempts + 1, dtype=np.uint64)
+    asking = np.arange(bins, dtype=np.uint64) << np.uint64(20)
+    return (_mixed(attempt[:, None] + asking) % np.uint64(bins)).astype(np.int64)
+
+
 def signature(hashes: np.ndarray, bins: int = _BINS) -> np.ndarray:
     """The densified one-permutation signature of a set of 64-bit hashes.
 
@@ -56,29 +65,56 @@ def signature(hashes: np.ndarray, bins: int = _BINS) -> np.ndarray:
     values = np.zeros(bins, dtype=np.uint64)
     full = np.zeros(bins, dtype=bool)
     values[filled], full[filled] = hashes[first], True
-    result, empty, attempt = values.copy(), np.flatnonzero(~full), 1
+    result, empty, block = values.copy(), np.flatnonzero(~full), 0
     while len(empty):
-        source = (_mixed(empty.astype(np.uint64) * np.uint64(1 << 20) + np.uint64(attempt)) % np.uint64(bins)).astype(int)
-        found = full[source]
-        result[empty[found]] = values[source[found]]
-        empty, attempt = empty[~found], attempt + 1
+        sources = _lenders(bins, block)[:, empty]
+        hits = full[sources]
+        found, first = hits.any(axis=0), hits.argmax(axis=0)
+        result[empty[found]] = values[sources[first, np.arange(len(empty))][found]]
+        empty, block = empty[~found], block + 1
     return result
 
 
-def shingle_sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``id`` and ``shingles``: the distinct hashed shingles of each whole text, sorted.
+class _WordHashes(dict):
+    """64-bit hashes of words, each worked out when first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
+
+
+def shingle_set(text: bytes | None, shingle_words: int, word_hashes: dict[bytes, int]) -> np.ndarray:
+    """The distinct hashed shingles of a whole UTF-8 text, sorted.
 
     A text with fewer words than a shingle is one shingle; one without words has none.
     """
-    split = docs.select(F.col(id_col).cast("long").alias("id"), words(ascii_lower(F.col(text_col))).alias("word_list"))
-    whole = F.when(F.size("word_list") > 0, F.array(F.xxhash64("word_list")))
-    hashes = F.when(F.size("word_list") < shingle_words, F.coalesce(whole, F.array().cast("array<bigint>")))
-    return split.select(
-        "id",
-        F.array_sort(F.array_distinct(hashes.otherwise(window_hashes(F.col("word_list"), shingle_words)))).alias(
-            "shingles"
-        ),
-    )
+    # On bytes, both methods know ASCII only: A-Z, and space and tab to carriage return.
+    found = text.lower().split() if text else []
+    hashes = np.fromiter(map(word_hashes.__getitem__, found), np.uint64, len(found))
+    size = min(len(found), shingle_words)
+    sums = np.full(len(found) - size + 1 if size else 0, size, dtype=np.uint64)
+    # An odd factor for each place makes the order of words count.
+    for place, factor in enumerate(_mixed(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)):
+        sums += hashes[place : place + len(sums)] * factor
+    return np.unique(_mixed(sums))
+
+
+def _sets_of(batch: pa.RecordBatch, shingle_words: int) -> Iterator[np.ndarray]:
+    """The shingle set of each text of a batch, which also bounds how many words are remembered."""
+    word_hashes = _WordHashes()
+    return (shingle_set(text.as_py(), shingle_words, word_hashes) for text in batch.column("content"))
+
+
+def shingle_sets(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``id`` and ``shingles``, the ``shingle_set`` of each text in ``content``."""
+    schema = pa.schema({"id": pa.int64(), "shingles": pa.list_(pa.int64())})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles.view(np.int64) for shingles in _sets_of(batch, shingle_words)]
+            yield pa.record_batch([batch.column("id"), pa.array(sets, schema.field("shingles").type)], schema=schema)
+
+    return texts.mapInArrow(read, "id long, shingles array<long>")
 
 
 _SIGNED_DDL = "id long, n_shingles long, digest binary, bands array<long>"
@@ -88,21 +124,19 @@ _SIGNED = pa.schema(
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, digest and band keys of every set; a set without shingles has no keys."""
+    """Size, digest and band keys of every text's shingles; a text without any has no keys."""
     weights = _mixed(np.arange(1, BAND_ROWS + 1, dtype=np.uint64))
     for batch in batches:
-        lists = batch.column("shingles")
-        values, bounds = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
-        digests, bands = [], []
-        for start, end in zip(bounds[:-1], bounds[1:]):
-            digests.append(hashlib.md5(values[start:end].tobytes()).digest())
-            if start == end:
+        sizes, digests, bands = [], [], []
+        for shingles in _sets_of(batch, SHINGLE_WORDS):
+            sizes.append(len(shingles))
+            digests.append(hashlib.md5(shingles.tobytes()).digest())
+            if not len(shingles):
                 bands.append(None)
                 continue
-            rows = _mixed(signature(np.sort(values[start:end]))).reshape(BANDS, BAND_ROWS)
+            rows = _mixed(signature(shingles)).reshape(BANDS, BAND_ROWS)
             bands.append(_mixed((rows * weights).sum(axis=1, dtype=np.uint64)).view(np.int64))
-        sizes = pa.array(np.diff(bounds), pa.int64())
-        columns = [batch.column("id"), sizes, pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+        columns = [batch.column("id"), *(pa.array(c, f.type) for c, f in zip((sizes, digests, bands), list(_SIGNED)[1:]))]
         yield pa.record_batch(columns, schema=_SIGNED)
 
 
@@ -179,13 +213,13 @@ def near_duplicates(
     without an id are kept and not linked.  Rows that share an id are one
     document.  An empty table gives an empty result; other columns are ignored.
     """
-    signed = write_table(shingle_sets(docs, id_col, text_col).mapInArrow(_sign, _SIGNED_DDL), "signatures")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("content"))
+    signed = write_table(texts.mapInArrow(_sign, _SIGNED_DDL), "signatures")
     usable = signed.where("id IS NOT NULL AND n_shingles > 0")
     copies = usable.groupBy("digest").agg(F.min("id").alias("first_id"))
     firsts = usable.join(copies.select("digest", F.col("first_id").alias("id")), ["digest", "id"], "left_semi")
     buckets = write_table(_buckets(firsts.dropDuplicates(["digest"])), "buckets")
-    links = _links(docs, buckets, min_similarity_pct, id_col, text_col)
-    groups = component_ids(links, "id", "centre").withColumnRenamed("id", "first_id")
+    groups = _groups(texts, buckets, min_similarity_pct).withColumnRenamed("id", "first_id")
     component = F.coalesce("component_id", "first_id", "id")
     return (
         signed.join(copies, "digest", "left")
@@ -199,12 +233,10 @@ def near_duplicates(
     )
 
 
-def _links(docs: DataFrame, buckets: DataFrame, min_similarity_pct: int, id_col: str, text_col: str) -> DataFrame:
-    """Confirmed links that connect all similar texts of each bucket."""
+def _groups(texts: DataFrame, buckets: DataFrame, min_similarity_pct: int) -> DataFrame:
+    """The components that confirmed links form once all similar texts of each bucket are connected."""
     members = write_table(buckets.select("id").distinct(), "bucketed-ids")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("content"))
-    texts = texts.join(broadcast_up_to(members), "id", "left_semi")
-    sets = write_table(shingle_sets(texts, "id", "content"), "shingle-sets")
+    sets = write_table(shingle_sets(texts.join(broadcast_up_to(members), "id", "left_semi")), "shingle-sets")
 
     links = tried = groups = None
     number = 0
@@ -215,9 +247,9 @@ def _links(docs: DataFrame, buckets: DataFrame, min_similarity_pct: int, id_col:
             pairs = pairs.join(tried, ["id", "centre"], "left_anti")
         pairs = write_table(pairs, f"candidates-{number}")
         found = write_table(_confirmed(pairs, sets, min_similarity_pct), f"links-{number}")
+        if number and found.isEmpty():
+            return groups
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
-        if number and found.isEmpty():
-            return links
         groups = component_ids(links, "id", "centre")
         number += 1

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 #: Space and the control characters from tab to carriage return.
 SEPARATORS = r"[\x20\x09-\x0D]+"
 _SEPARATOR_CHARS = " \t\n\x0b\x0c\r"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def words(text: Column) -> Column:
@@ -25,11 +24,6 @@ def without_separators(text: Column) -> Column:
     return F.translate(text, _SEPARATOR_CHARS, "")
 
 
-def ascii_lower(text: Column) -> Column:
-    """``text`` with A-Z in lower case and all other characters unchanged."""
-    return F.translate(text, _UPPER, _UPPER.lower())
-
-
 def window_hashes(word_list: Column, size: int) -> Column:
     """A 64-bit hash of each run of ``size`` consecutive words, in order.
 
