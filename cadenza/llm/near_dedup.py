@@ -216,7 +216,8 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("content"))
     signed = write_table(texts.mapInArrow(_sign, _SIGNED_DDL), "signatures")
     usable = signed.where("id IS NOT NULL AND n_shingles > 0")
-    copies = usable.groupBy("digest").agg(F.min("id").alias("first_id"))
+    # Written, so that the last join reads a table and Spark can split a text with very many copies.
+    copies = write_table(usable.groupBy("digest").agg(F.min("id").alias("first_id")), "first-copies")
     firsts = usable.join(copies.select("digest", F.col("first_id").alias("id")), ["digest", "id"], "left_semi")
     buckets = write_table(_buckets(firsts.dropDuplicates(["digest"])), "buckets")
     groups = _groups(texts, buckets, min_similarity_pct).withColumnRenamed("id", "first_id")
