@@ -8,13 +8,13 @@
    same in every text.
 3. Bands of the signature are bucket keys, and so are pairs of neighbouring
    bands, which tell close copies apart from texts that share a passage.  In
-   each bucket every text is compared with one centre only, so a bucket gives
-   one candidate per member.
+   each bucket every text is compared with one centre first, so a bucket of
+   copies gives one candidate per member.
 4. Candidates are confirmed on the full sets.
-5. A bucket may still hold texts from different groups.  Those are then
-   compared with a new centre: first the text with the most links so far,
-   which an original has among its edited copies, then others in random order.
-   Rounds go on until one adds no link.
+5. A centre has then met its whole bucket and leaves it.  Buckets that still hold
+   texts from different groups get new centres, those with the most links first,
+   which an original has among its edited copies, then the smallest sets.  Each
+   round takes four times as many, until every bucket is one group or empty.
 """
 
 from __future__ import annotations
@@ -153,37 +153,34 @@ def _buckets(signed: DataFrame) -> DataFrame:
     return keys.join(shared.select("bucket"), "bucket")
 
 
-def _candidates(buckets: DataFrame, groups: DataFrame | None, links: DataFrame | None, number: int) -> DataFrame:
-    """Pairs of a bucket's centre and each member that no links tie to it yet."""
-    if number == 0:
-        members = buckets.withColumns({"group": F.col("id"), "rank": -F.col("id")})
-    else:
-        members = buckets.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
-        if number == 1:
-            ends = links.select(F.explode(F.array("id", "centre")).alias("id"))
-            members = members.join(ends.groupBy("id").agg(F.count("*").alias("rank")), "id", "left")
-        else:
-            members = members.withColumn("rank", F.xxhash64("id", "bucket", F.lit(number)))
-    centres = (
-        members.groupBy("bucket")
-        .agg(
-            F.max(F.struct("rank", "id", "n_shingles", "group")).alias("centre"),
-            F.min("group").alias("first"),
-            F.max("group").alias("last"),
-        )
-        .where("first < last")
-        .select("bucket", "centre")
+def _mixed_buckets(buckets: DataFrame, centres: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The members that have not been centres, of buckets where these are from different groups."""
+    waiting = (
+        buckets.select("bucket", "id", "n_shingles")
+        .join(centres.select("bucket", "centre.id"), ["bucket", "id"], "left_anti")
+        .join(groups, "id", "left")
+        .select("bucket", "id", "n_shingles", F.coalesce("component_id", "id").alias("group"))
     )
+    mixed = waiting.groupBy("bucket").agg(F.min("group").alias("first"), F.max("group").alias("last"))
+    ends = links.select(F.explode(F.array("id", "centre")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+    return waiting.join(mixed.where("first < last").select("bucket"), "bucket").join(ends, "id", "left")
+
+
+def _centres(members: DataFrame, number: int) -> DataFrame:
+    """Up to ``4 ** number`` centres of every bucket, each the first of the members that a hash gives it."""
+    slot = F.pmod(F.xxhash64("id", F.lit(number)), F.lit(4**number))
+    rank = F.struct(F.coalesce("links", F.lit(0)), -F.col("n_shingles"), -F.col("id")) if number else -F.col("id")
+    centre = F.max_by(F.struct("id", "n_shingles", "group"), rank)
+    return members.groupBy("bucket", slot.alias("slot")).agg(centre.alias("centre")).select("bucket", "centre")
+
+
+def _candidates(members: DataFrame, centres: DataFrame, min_similarity_pct: int) -> DataFrame:
+    """Pairs of a bucket's centres and members of other groups whose sizes allow a link."""
     small, large = (f("n_shingles", "centre.n_shingles") for f in (F.least, F.greatest))
     return (
         members.join(centres, "bucket")
-        .where(F.col("group") != F.col("centre.group"))
-        .select(
-            F.greatest("id", "centre.id").alias("id"),
-            F.least("id", "centre.id").alias("centre"),
-            small.alias("small"),
-            large.alias("large"),
-        )
+        .where((F.col("group") != F.col("centre.group")) & (100 * small >= min_similarity_pct * large))
+        .select(F.greatest("id", "centre.id").alias("id"), F.least("id", "centre.id").alias("centre"))
         .distinct()
     )
 
@@ -239,18 +236,22 @@ def _groups(texts: DataFrame, buckets: DataFrame, min_similarity_pct: int) -> Da
     members = write_table(buckets.select("id").distinct(), "bucketed-ids")
     sets = write_table(shingle_sets(texts.join(broadcast_up_to(members), "id", "left_semi")), "shingle-sets")
 
+    members = buckets.withColumn("group", F.col("id"))
     links = tried = groups = None
     number = 0
     while True:
-        pairs = _candidates(buckets, groups, links, number)
-        pairs = pairs.where(100 * F.col("small") >= min_similarity_pct * F.col("large")).select("id", "centre")
+        centres = write_table(_centres(members, number), f"centres-{number}")
+        pairs = _candidates(members, centres, min_similarity_pct)
         if tried is not None:
             pairs = pairs.join(tried, ["id", "centre"], "left_anti")
         pairs = write_table(pairs, f"candidates-{number}")
         found = write_table(_confirmed(pairs, sets, min_similarity_pct), f"links-{number}")
-        if number and found.isEmpty():
-            return groups
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
-        groups = component_ids(links, "id", "centre")
+        if groups is None or not found.isEmpty():
+            known = found if groups is None else found.unionByName(groups.toDF("id", "centre"))
+            groups = component_ids(known, "id", "centre")
+        members = write_table(_mixed_buckets(members, centres, groups, links), f"mixed-buckets-{number}")
+        if members.isEmpty():
+            return groups
         number += 1

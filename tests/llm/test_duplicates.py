@@ -66,6 +66,15 @@ def test_copies_that_only_resemble_their_original_are_all_found(spark):
     assert [r["component_id"] for r in near_duplicates(table(spark, texts), 85).collect()] == [0] * 61
 
 
+def test_form_letters_with_free_text_match_brute_force(spark):
+    draw, form = random.Random(5), invented_words(21, 304)
+    # Made-up letters: those with much text of their own are linked only with those that have little.
+    texts = [" ".join([*form, *invented_words(1000 + i, draw.randint(0, 90))]) for i in range(400)]
+    sets, groups = _groups(texts, 85)
+    rows = near_duplicates(table(spark, texts), 85).collect()
+    assert {r["id"]: r["component_id"] for r in rows} == groups
+
+
 def test_near_duplicates_of_an_empty_table_and_of_rows_without_id(spark):
     assert near_duplicates(table(spark, [])).count() == 0
     docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
