@@ -1,21 +1,19 @@
 """Removal of passages that an earlier document already holds.
 
-1. Texts are cut into lines, and lines at the ends of sentences, since a
-   passage is often pasted into a longer line.
-2. A run of lines that together have ``min_words`` words is rare: only copied
-   text shares one.  The hash of such a run leads from each document to the
-   earliest one that holds the run, so any number of copies gives one pair each.
-3. The lines of each pair are aligned by patience diff: lines that are unique
-   in both texts and in the same order are anchors, and grow to blocks.
-4. Blocks of ``min_words`` words or more go from the later document.
+1. Every window of ``min_words`` words has a hash.  Only copied text shares one.
+2. Each text is found by some of its windows: those at the start of a line or a
+   sentence, and the smallest hash among every ``SPAN`` windows in a row.  Texts
+   that share ``min_words + SPAN - 1`` words in a row share such a window, wherever
+   the passage begins and ends.  It leads from each document to the earliest one
+   that holds it, so any number of copies gives one pair each.
+3. In each pair, all words in windows that both texts have go from the later one.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,143 +24,117 @@ from pyspark.sql import functions as F
 from cadenza.llm.tables import broadcast_up_to
 from cadenza.sources.workspace import write_table
 
-_LINE_START = re.compile(r"(?<=\n)|(?<=[.!?] )")
+SPAN = 21
+_WORD = re.compile(r"\s*\S+\s*")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_UNMIX = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
-def split_lines(text: str | None) -> list[str]:
-    """The lines and sentences of a text with the white space that ends them."""
-    return _LINE_START.split(text) if text else []
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every ``size`` words in a row, from the unsigned hashes of the words."""
+    if len(words) < size:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * np.cumprod(np.full(len(words), _MIX)), out=sums[1:])
+    # Divided by the factor of its first word, a window has the same hash at every place.
+    hashes = (sums[size:] - sums[:-size]) * np.cumprod(np.full(len(words) - size + 1, _UNMIX))
+    return (hashes ^ (hashes >> np.uint64(31))) * _MIX
 
 
-def run_hashes(lines: np.ndarray, counts: np.ndarray, min_words: int) -> np.ndarray:
-    """A hash of the shortest run of ``min_words`` words or more from each line on, where there is one."""
-    mixed = (lines.view(np.uint64) ^ (lines.view(np.uint64) >> np.uint64(31))) * _MIX
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
-    reached = np.concatenate([[0], np.cumsum(counts)])
-    ends = np.searchsorted(reached, reached[:-1] + min_words)
-    starts = np.flatnonzero((ends <= len(lines)) & (counts > 0))
-    return np.unique((sums[ends[starts]] - sums[starts]).view(np.int64))
+def chosen_windows(windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The windows at ``starts`` and the smallest of every ``SPAN`` in a row, or of all if there are fewer."""
+    least, width = windows, 1
+    span = min(SPAN, len(windows))
+    while width < span:
+        step = min(width, span - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return np.unique(np.concatenate([least, windows[starts[starts < len(windows)]]]))
 
 
-def _anchors(later: list[int | None], earlier: list[int]) -> list[tuple[int, int]]:
-    """Lines found once in both texts, as the longest list that is in order in both.
+def repeated_places(later: np.ndarray, earlier: np.ndarray, size: int) -> np.ndarray:
+    """Places of the words of one text in windows of ``size`` words that another text has too."""
+    found = np.flatnonzero(np.isin(later, earlier))
+    edges = np.zeros(len(later) + size, np.int32)
+    edges[found] += 1
+    edges[found + size] -= 1
+    return np.flatnonzero(np.cumsum(edges)).astype(np.int32)
+
+
+def _lines(text: str) -> list[list[str]]:
+    """The words of each line or sentence."""
+    for end in ".!?":
+        text = text.replace(f"{end} ", f"{end}\n")
+    return [line.split() for line in text.split("\n")]
+
+
+def _word_hashes(words: list[str]) -> np.ndarray:
+    """32 bits a word, since only many words in a row are ever compared."""
+    return np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words))
+
+
+def _found_by(min_words: int):
+    """The windows by which each text is found."""
+    schema = pa.schema({"id": pa.int64(), "windows": pa.list_(pa.int64())})
 
-    If all common lines repeat, the first place of the rarest one is the anchor.
-    """
-    in_later, in_earlier = Counter(later), Counter(earlier)
-    places: dict[int, int] = {}
-    for j, line in enumerate(earlier):
-        places.setdefault(line, j)
-    common = [(i, places[line]) for i, line in enumerate(later) if line in places]
-    unique = [(i, j) for i, j in common if in_later[later[i]] == 1 == in_earlier[later[i]]]
-    if not unique:
-        return [min(common, key=lambda pair: in_later[later[pair[0]]] * in_earlier[later[pair[0]]])] if common else []
-    tops: list[int] = []
-    piles: list[int] = []
-    before: list[int | None] = []
-    for at, (_, j) in enumerate(unique):
-        pile = bisect_left(tops, j)
-        before.append(piles[pile - 1] if pile else None)
-        tops[pile:pile + 1], piles[pile:pile + 1] = [j], [at]
-    chain, at = [], piles[-1]
-    while at is not None:
-        chain.append(unique[at])
-        at = before[at]
-    return chain[::-1]
-
-
-def common_blocks(later: list[int], earlier: list[int], counts: list[int], min_words: int) -> list[int]:
-    """Places of the lines of ``later`` in blocks of ``min_words`` words that ``earlier`` has too.
-
-    The texts are aligned again without the blocks found, so moved blocks are found as well.
-    """
-    rest: list[int | None] = list(later)
-    found: list[int] = []
-    while True:
-        blocks, end = [], 0
-        for i, j in _anchors(rest, earlier):
-            if i < end:
-                continue
-            first, last = i, i + 1
-            while first > end and first - i + j > 0 and rest[first - 1] == earlier[first - 1 - i + j]:
-                first -= 1
-            while last < len(rest) and last - i + j < len(earlier) and rest[last] == earlier[last - i + j]:
-                last += 1
-            blocks.append(range(first, last))
-            end = last
-        long = [block for block in blocks if sum(counts[line] for line in block) >= min_words]
-        if not blocks:
-            return sorted(found)
-        for block in long:
-            found.extend(block)
-        # Short blocks are set aside too, or they would be found again.
-        for block in blocks:
-            rest[block.start : block.stop] = [None] * len(block)
-
-
-_LINES = pa.schema(
-    {"id": pa.int64(), "lines": pa.list_(pa.int64()), "counts": pa.list_(pa.int32()), "runs": pa.list_(pa.int64())}
-)
-
-
-def _hashed_lines(min_words: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh64_intdigest
         for batch in batches:
             rows = []
-            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                split = [line.split() for line in split_lines(text)]
-                hashes = np.array([digest(" ".join(line)) for line in split], dtype=np.uint64).view(np.int64)
-                counts = np.array([len(line) for line in split], dtype=np.int32)
-                rows.append((doc_id, hashes, counts, run_hashes(hashes, counts, min_words)))
-            columns = zip(*rows) if rows else [[]] * len(_LINES)
-            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _LINES)], schema=_LINES)
+            for text in batch.column("content").to_pylist():
+                lines = _lines(text)
+                windows = window_hashes(_word_hashes(list(chain.from_iterable(lines))), min_words)
+                if len(windows):
+                    windows = chosen_windows(windows, np.cumsum([0, *map(len, lines)]))
+                rows.append(windows.view(np.int64))
+            yield pa.record_batch([batch.column("id"), pa.array(rows, schema.field("windows").type)], schema=schema)
 
     return read
 
 
-def _aligned(min_words: int):
+def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"id": pa.int64(), "words": pa.list_(pa.int32())})
+    for batch in batches:
+        rows = [_word_hashes(text.split()).view(np.int32) for text in batch.column("content").to_pylist()]
+        yield pa.record_batch([batch.column("id"), pa.array(rows, schema.field("words").type)], schema=schema)
+
+
+def _compared(min_words: int):
     schema = pa.schema({"id": pa.int64(), "repeated": pa.list_(pa.int32())})
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(side: pa.ListScalar) -> np.ndarray:
+        return window_hashes(side.values.to_numpy().view(np.uint32), min_words)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, *sides = (column.to_pylist() for column in batch.columns)
-            found = [common_blocks(later, earlier, counts, min_words) for later, counts, earlier in zip(*sides)]
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(found, pa.list_(pa.int32()))], schema=schema)
+            pairs = zip(batch.column("words"), batch.column("earlier"))
+            found = [repeated_places(windows(later), windows(earlier), min_words) for later, earlier in pairs]
+            yield pa.record_batch([batch.column("id"), pa.array(found, pa.list_(pa.int32()))], schema=schema)
 
-    return align
+    return compare
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 30, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``repeated``: the lines of each document that earlier documents hold.
+def repeated_words(docs: DataFrame, min_words: int = 30, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id`` and ``repeated``: the words of each document in passages that earlier documents hold.
 
     Documents are ordered by id.  Only those that repeat something have a row.
-    ``repeated`` holds places in ``split_lines`` of the text, in order.
+    ``repeated`` holds places among the words of the text, in order.
     """
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
     texts = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("content"))
-    lines = write_table(
-        texts.mapInArrow(
-            _hashed_lines(min_words), "id long, lines array<long>, counts array<int>, runs array<long>"
-        ),
-        "hashed-lines",
-    )
-    runs = lines.select("id", F.explode("runs").alias("run"))
+    found_by = write_table(texts.mapInArrow(_found_by(min_words), "id long, windows array<long>"), "chosen-windows")
+    runs = found_by.select("id", F.explode("windows").alias("run"))
     shared = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    shared = write_table(shared.select("run", "first"), "shared-runs")
+    shared = write_table(shared.select("run", "first"), "shared-windows")
     pairs = write_table(
-        runs.join(broadcast_up_to(shared), "run").where("first < id").select("id", "first").distinct(), "line-pairs"
+        runs.join(broadcast_up_to(shared), "run").where("first < id").select("id", "first").distinct(), "text-pairs"
     )
-    paired = pairs.select(F.explode(F.array("id", "first")).alias("id")).distinct()
+    paired = write_table(pairs.select(F.explode(F.array("id", "first")).alias("id")).distinct(), "paired-ids")
     # Written, so that both joins read a table and Spark can split a document that many others repeat.
-    later = write_table(
-        lines.select("id", "lines", "counts").join(paired, "id", "left_semi").dropDuplicates(["id"]), "paired-lines"
-    )
-    earlier = later.select(F.col("id").alias("first"), F.col("lines").alias("earlier"))
-    both = pairs.join(later, "id").join(earlier, "first").select("id", "lines", "counts", "earlier")
-    aligned = both.mapInArrow(_aligned(min_words), "id long, repeated array<int>").where(F.size("repeated") > 0)
-    return aligned.groupBy("id").agg(
+    later = texts.join(broadcast_up_to(paired), "id", "left_semi").mapInArrow(_hashed_words, "id long, words array<int>")
+    later = write_table(later.dropDuplicates(["id"]), "paired-words")
+    earlier = later.select(F.col("id").alias("first"), F.col("words").alias("earlier"))
+    both = pairs.join(later, "id").join(earlier, "first").select("id", "words", "earlier")
+    compared = both.mapInArrow(_compared(min_words), "id long, repeated array<int>").where(F.size("repeated") > 0)
+    return compared.groupBy("id").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("repeated")))).alias("repeated")
     )
 
@@ -178,7 +150,7 @@ def remove_repeated_lines(
     Rows that share an id are read as one document, whose first text decides.
     An empty table gives an empty result.
     """
-    repeated = write_table(repeated_lines(docs, min_words, id_col, text_col), "repeated-lines")
+    repeated = write_table(repeated_words(docs, min_words, id_col, text_col), "repeated-words")
     repeated = repeated.select(F.col("id").alias("line_dedup_id"), F.col("repeated").alias("line_dedup_places"))
 
     @F.udf("struct<text string, removed int>", useArrow=True)
@@ -186,11 +158,7 @@ def remove_repeated_lines(
         if text is None:
             return None, 0
         gone = set(places)
-        lines = list(enumerate(split_lines(text)))
-        return (
-            "".join(line for place, line in lines if place not in gone),
-            sum(len(line.split()) for place, line in lines if place in gone),
-        )
+        return "".join(word for place, word in enumerate(_WORD.findall(text)) if place not in gone), len(gone)
 
     joined = docs.join(broadcast_up_to(repeated, 200_000), F.col(id_col) == F.col("line_dedup_id"), "left")
     # Only texts that change are handed to Python.

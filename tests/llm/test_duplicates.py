@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from cadenza.llm.components import component_ids
-from cadenza.llm.line_dedup import common_blocks, remove_repeated_lines
+from cadenza.llm.line_dedup import remove_repeated_lines, repeated_places, window_hashes
 from cadenza.llm.near_dedup import near_duplicates
 from corpus import ODD_TEXTS, invented_words, sentences, table
 
@@ -117,6 +119,31 @@ def test_copies_become_empty_and_short_common_lines_stay(spark):
     assert remove_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_passages_inside_sentences_and_beside_edits_are_found(spark):
+    long = invented_words(31, 400)
+    cases = []
+    for i in range(40):
+        # Made-up texts without any sentence end, with 50 words of the first one at a place of their own.
+        own, start = invented_words(500 + i, 60), 7 * i
+        cases.append((own[:30], long[start : start + 50], own[30:]))
+    edited = [*long[:60], "edited", *long[61:120]]
+    texts = [" ".join(long), *(" ".join([*a, *b, *c]) for a, b, c in cases), " ".join(edited)]
+    found = _texts(table(spark, texts))
+    assert found[0] == (texts[0], 0) and found[41] == ("edited ", 119)
+    for i, (before, passage, after) in enumerate(cases, 1):
+        text, removed = found[i]
+        # A neighbouring word may happen to be the same in both texts.
+        assert 50 <= removed <= 52 and len(text.split()) == 110 - removed
+
+
+def common_blocks(later, earlier, counts, min_words):
+    """Places of the lines that are found when each line is a word said as often as it has words."""
+    size = dict(zip(later, counts))
+    sides = [np.repeat(np.array(side, np.uint64), [size.get(line, 1) for line in side]) for side in (later, earlier)]
+    places = repeated_places(*(window_hashes(side, min_words) for side in sides), min_words)
+    return np.unique(np.repeat(np.arange(len(later)), counts)[places]).tolist()
+
+
 def test_moved_and_repeated_blocks_are_aligned():
     earlier = [1, 2, 3, 4, 5, 6]
     assert common_blocks([5, 6, 9, 1, 2, 3], earlier, [10] * 6, 20) == [0, 1, 3, 4, 5]
