@@ -166,18 +166,18 @@ def id_index(playlists: DataFrame, cells: DataFrame) -> DataFrame:
 
 def approx_top_tracks(
     playlists: DataFrame,
-    n: int = 100,
     min_share: float = 0.005,
     sample_playlists: int = 200_000,
-    candidates: int = 400,
 ) -> DataFrame:
-    """Heavy hitters: up to ``n`` tracks held by the most playlists.
+    """Heavy hitters: every track held by twice ``min_share`` of the playlists or more.
 
     A hash sample of about ``sample_playlists`` training ids is counted in
-    full; its ``candidates`` most frequent tracks are then counted exactly
-    over all playlists with a broadcast filter, which touches only the
-    entries of those few tracks.  Tracks under ``min_share`` of the
-    playlists are dropped.  Output ``(track_uri, df_est)``.
+    full.  Tracks in 1.4 times ``min_share`` of it are then counted exactly over
+    all playlists; at the default sizes, a track in 1% of the playlists lies 13
+    standard errors above that mark.  Tracks under ``min_share`` of the
+    playlists are dropped, and those in between may be missing.  At most
+    ``average length / (1.4 * min_share)`` tracks can reach the mark, however many
+    playlists there are.  Output ``(track_uri, df_est)``.
     """
     ids = playlists.where(has_id()).select(
         resolved_id().alias("playlist_id"), F.col("tracks.track_uri").alias("uris")
@@ -186,23 +186,19 @@ def approx_top_tracks(
     buckets = 1_000_000
     keep = F.lit(float(sample_playlists * buckets)) / n_ids.cast("double")
     sampled = ids.where(F.pmod(F.xxhash64("playlist_id"), F.lit(buckets)).cast("double") < keep)
+    n_sampled = sampled.agg(F.count_distinct("playlist_id")).scalar()
     sample_df = track_frequency(
         sampled.select("playlist_id", F.explode(distinct_valid_uris(F.col("uris"))).alias("track_uri")).distinct()
     )
-    top = bounded_rank(sample_df, [F.col("df").desc(), F.col("track_uri").asc()], candidates, "_r").select(
-        "track_uri"
-    )
-    exact = (
+    frequent = sample_df.where(F.col("df").cast("double") >= F.lit(1.4 * min_share) * n_sampled.cast("double"))
+    return (
         ids.select("playlist_id", F.explode(distinct_valid_uris(F.col("uris"))).alias("track_uri"))
-        .join(F.broadcast(top), "track_uri", "left_semi")
+        .join(F.broadcast(frequent.select("track_uri")), "track_uri", "left_semi")
         .distinct()
         .groupBy("track_uri")
         .agg(F.count(F.lit(1)).cast("long").alias("df_est"))
         .where(F.col("df_est").cast("double") >= F.lit(min_share) * n_ids.cast("double"))
     )
-    return bounded_rank(exact, [F.col("df_est").desc(), F.col("track_uri").asc()], n, "_r").select(
-        "track_uri", "df_est"
-    )
 
 
 # ---------------------------------------------------------------- queries --

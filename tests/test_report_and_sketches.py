@@ -68,9 +68,10 @@ def test_approx_top_tracks_bounds(spark, scale):
     for t, est in got.items():
         assert abs(est - true_df[t]) <= 0.001 * n
         assert true_df[t] >= 0.005 * n
-    # These tables are smaller than the sample, so the heavy hitters are the exact top 100.
-    eligible = sorted((t for t, d in true_df.items() if d >= 0.005 * n), key=lambda t: (-true_df[t], t))
-    assert set(got) == set(eligible[:100])
+    # Every track in 1% of the playlists is there, however many there are.
+    assert {t for t, d in true_df.items() if d >= 0.01 * n} <= set(got)
+    # These tables are smaller than the sample, so the mark for candidates is exact.
+    assert set(got) == {t for t, d in true_df.items() if d >= 0.007 * n}
 
 
 def test_sketched_neighbours_are_exact_when_every_track_fits(spark, small_dir):
