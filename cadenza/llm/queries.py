@@ -17,6 +17,7 @@ from cadenza.llm import (
     mixing,
     near_dedup,
     packing,
+    pieces,
     quality_rules,
     token_files,
     toxicity,
@@ -125,3 +126,15 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("taken", F.coalesce("taken", F.lit(0)))
         .select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
     )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pieces every document has, and digests of their ids and of the text decoded from them."""
+    decoded = pieces.decode_pieces(pieces.encode_pieces(documents(spark, data_dir)))
+    ids = F.array_join(F.col("piece_ids").cast("array<string>"), ",")
+    return decoded.select(
+        F.col("id").alias("doc_id"),
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 #: Space and the control characters from tab to carriage return.
 SEPARATORS = r"[\x20\x09-\x0D]+"
-_SEPARATOR_CHARS = " \t\n\x0b\x0c\r"
+SEPARATOR_CHARS = " \t\n\x0b\x0c\r"
 
 
 def words(text: Column) -> Column:
@@ -21,7 +21,7 @@ def single_spaced(text: Column) -> Column:
 
 
 def without_separators(text: Column) -> Column:
-    return F.translate(text, _SEPARATOR_CHARS, "")
+    return F.translate(text, SEPARATOR_CHARS, "")
 
 
 def window_hashes(word_list: Column, size: int) -> Column:
