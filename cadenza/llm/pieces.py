@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -24,11 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-#: Words that a Python worker keeps: about 150 MB.
-MAX_WORDS = 400_000
+#: Words that a Python worker keeps: about 100 MB.
+MAX_WORDS = 500_000
+#: Texts that are encoded at once.
+_TEXTS = 500
 _SPACE = "▁"
-#: Marks stand for spaces in pieces, so both begin a word.
-_WORDS = re.compile(f"[ {_SPACE}]*[^ {_SPACE}]+|[ {_SPACE}]+")
+_LETTER = re.compile(r"[^\W\d_]")
 #: Field 3 of a model file: a normaliser that only writes spaces as pieces do.
 _PLAIN_NORMALISER = b"\x1a\x10\x0a\x08identity\x12\x00\x18\x00\x20\x00"
 
@@ -141,6 +143,21 @@ class Encoded(NamedTuple):
     bounds: np.ndarray
 
 
+def word_pattern(pieces: list[str]) -> re.Pattern:
+    """Words that no piece crosses: spaces with the letters, or with the other characters, that follow.
+
+    Letters that some piece joins with another character count as other characters.
+    """
+    joined = {pair for piece in pieces for pair in zip(piece, piece[1:]) if _SPACE not in pair}
+    others = {char for pair in joined for char in pair if not _LETTER.match(char)}
+    more = others
+    while more:
+        more = {char for pair in joined if not others.isdisjoint(pair) for char in pair} - others
+        others = others | more
+    letters = "".join(re.escape(char) for char in sorted(others) if _LETTER.match(char))
+    return re.compile(rf"[ {_SPACE}]*(?:[^\W\d_{letters}]+|(?:[^\w {_SPACE}]|[\d_{letters}])+)|[ {_SPACE}]+")
+
+
 class PieceEncoder:
     """Encodes texts with a SentencePiece model file, and decodes ids."""
 
@@ -151,38 +168,49 @@ class PieceEncoder:
             model = file.read()
         self.decode = SentencePieceProcessor(model_proto=model).decode
         # Where a message repeats a field, the later values hold.
-        self._plain = SentencePieceProcessor(model_proto=model + _PLAIN_NORMALISER)
+        self._plain = plain = SentencePieceProcessor(model_proto=model + _PLAIN_NORMALISER)
         self.normaliser = normaliser_of(model)
-        names = map(self._plain.id_to_piece, range(self._plain.vocab_size()))
-        crossing = any(_SPACE in name.lstrip(_SPACE) for name in names)
-        self._by_word = not crossing and self._plain.piece_to_id(_SPACE) != self._plain.unk_id()
-        self._words: dict[str, tuple[bytes, bytes]] = {}
+        numbers = range(plain.vocab_size())
+        names = [plain.id_to_piece(number) for number in numbers]
+        self._sizes = np.array([1 if plain.is_byte(number) else len(names[number].encode()) for number in numbers], np.int32)
+        # Without pieces for bytes, neighbouring unknown characters share an id across words.
+        self._by_word = any(map(plain.is_byte, numbers)) and not any(_SPACE in name.lstrip(_SPACE) for name in names)
+        self._pattern = word_pattern([name for number, name in zip(numbers, names) if not plain.is_byte(number)])
+        self._words: dict[str, bytes] = {}
         self._max_words = max_words
 
-    def _segment(self, word: str) -> tuple[bytes, bytes]:
-        """Ids and byte lengths of the pieces of a word; of the bytes of an unknown character, the last has its length."""
-        pieces = self._plain.encode(word, return_type="proto").pieces
-        ids = np.array([piece.id for piece in pieces], np.int32)
-        sizes = np.array([piece.end - piece.begin for piece in pieces], np.int32)
-        found = self._words[word] = ids.tobytes(), sizes.tobytes()
-        return found
-
-    def encode(self, text: str | None) -> Encoded:
-        """The pieces of a whole text; null and empty texts have none."""
-        source = (text or "").encode()
-        normal, alignment = self.normaliser.apply(source)
-        normal = normal.decode()
-        if len(self._words) > self._max_words:
-            self._words.clear()
-        known, segment = self._words.get, self._segment
-        words = _WORDS.findall(normal) if self._by_word else [normal] if normal else []
-        found = [known(word) or segment(word) for word in words]
-        ids = np.frombuffer(b"".join([ids for ids, _ in found]), np.int32)
-        ends = np.cumsum(np.frombuffer(b"".join([sizes for _, sizes in found]), np.int32), dtype=np.int32)
-        places = np.concatenate([np.zeros(1, np.int32), ends])
-        if alignment is not None:
-            return Encoded(ids, alignment[places])
-        return Encoded(ids, np.maximum(places - np.int32(self.normaliser.add_prefix), 0))
+    def encode(self, texts: list[str | None]) -> list[Encoded]:
+        """The pieces of whole texts; null and empty ones have none."""
+        normal = [self.normaliser.apply((text or "").encode()) for text in texts]
+        if not self._by_word:
+            return [self._projected(*self._whole(text), alignment) for text, alignment in normal]
+        words = [self._pattern.findall(text.decode()) for text, _ in normal]
+        known = self._words
+        if len(known) > self._max_words:
+            known.clear()
+        new = list({word for found in words for word in found if word not in known})
+        for word, ids in zip(new, self._plain.encode(new, num_threads=1)):
+            known[word] = array("i", ids).tobytes()
+        found = [np.frombuffer(b"".join([known[word] for word in text]), np.int32) for text in words]
+        return [self._projected(ids, self._ends(ids, text), alignment) for ids, (text, alignment) in zip(found, normal)]
+
+    def _whole(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        pieces = self._plain.encode(text.decode(), return_type="proto").pieces
+        return np.array([piece.id for piece in pieces], np.int32), np.array([piece.end for piece in pieces], np.int32)
+
+    def _ends(self, ids: np.ndarray, text: bytes) -> np.ndarray:
+        """Where pieces end in the text.  Of the ids for a character's bytes, only the last reaches its end."""
+        data = np.frombuffer(text + b" ", np.uint8)
+        characters = np.flatnonzero((data & 0xC0) != 0x80)
+        # Pieces write a space as a mark of several bytes.
+        marked = characters + (len(_SPACE.encode()) - 1) * (np.cumsum(data == 32) - (data == 32))[characters]
+        return characters[np.searchsorted(marked, np.cumsum(self._sizes[ids]), side="right") - 1]
+
+    def _projected(self, ids: np.ndarray, ends: np.ndarray, alignment: np.ndarray | None) -> Encoded:
+        places = np.concatenate([np.zeros(1, np.int64), ends])
+        if alignment is None:
+            return Encoded(ids, np.maximum(places - self.normaliser.add_prefix, 0).astype(np.int32))
+        return Encoded(ids, alignment[places])
 
 
 def normaliser_of(model: bytes) -> Normaliser:
@@ -216,10 +244,10 @@ def encode_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = encoder(path)
-        for batch in batches:
-            found = [pieces.encode(text.as_py()) for text in batch.column("content")]
+        for rows in (batch.slice(start, _TEXTS) for batch in batches for start in range(0, len(batch), _TEXTS)):
+            found = pieces.encode(rows.column("content").to_pylist())
             columns = (pa.array([row[i] for row in found], numbers) for i in (0, 1))
-            yield pa.record_batch([batch.column("id"), *columns], schema=schema)
+            yield pa.record_batch([rows.column("id"), *columns], schema=schema)
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("content"))
     return texts.mapInArrow(encode, "id long, piece_ids array<int>, bounds array<int>")
@@ -232,6 +260,7 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
         decode = encoder(path).decode
-        return pa.array([None if row is None else decode(row) for row in ids.to_pylist()], pa.string())
+        # One text at a time, since lists of numbers take many times their size in the table.
+        return pa.array((decode(row.as_py()) if row.is_valid else None for row in ids), pa.string())
 
     return encoded.withColumn("decoded", decoded("piece_ids"))

@@ -20,9 +20,8 @@ def library():
 
 def test_ids_and_spans_equal_the_library(library):
     draw, encoder = random.Random(1), PieceEncoder(default_model(), max_words=50)
-    for _ in range(3_000):
-        text = "".join(draw.choices(PARTS, k=draw.randint(0, 30)))
-        found = encoder.encode(text)
+    texts = ["".join(draw.choices(PARTS, k=draw.randint(0, 30))) for _ in range(5_000)]
+    for text, found in zip(texts, encoder.encode(texts[:9]) + encoder.encode(texts[9:]), strict=True):
         expected = library.encode(text, return_type="proto").pieces
         assert found.ids.tolist() == [piece.id for piece in expected]
         assert found.bounds.tolist() == [0, *(piece.end for piece in expected)]
