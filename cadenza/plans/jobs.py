@@ -20,6 +20,8 @@ from cadenza.operators import prepare as prep
 from cadenza.operators import profile as pf
 from cadenza.operators import ranking as rk
 from cadenza.operators import track_knn as tk
+from cadenza.operators.catalog import music_catalog
+from cadenza.operators.split import split_challenge_set
 from cadenza.plans import runs
 from cadenza.plans.inputs import ModelInputs, persist_table
 from cadenza.sources import submission_files as sf
@@ -95,6 +97,18 @@ def tune_track_neighbors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.tune_track_neighbors(_inputs(spark, data_dir, True))
 
 
+def factor_model_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists from latent factors; the model and its metrics stay below the checkpoint folder."""
+    return runs.factor_model_run(_inputs(spark, data_dir, True), work_path(spark, "factor-model")).lists
+
+
+def split_challenge_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell with its role in a new split, which is also written as tables for models."""
+    split = split_challenge_set(tables.playlists(spark, data_dir))
+    split.write(work_path(spark, "challenge-split"))
+    return split.cells
+
+
 # ----------------------------------------------------------- submissions --
 
 
@@ -145,6 +159,13 @@ def write_submission_gzip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- prepare --
 
 
+def build_music_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names and sizes of all tracks, albums and artists, written as a table."""
+    path = work_path(spark, "music-catalog")
+    music_catalog(tables.playlists(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def interactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell table, persisted as a reusable Parquet table."""
     return persist_table(prep.interactions(tables.playlists(spark, data_dir)), "interactions")

@@ -9,6 +9,7 @@ neighbour table for all of their settings.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from cadenza.operators import evaluation as ev
 from cadenza.operators import playlist_knn as pk
 from cadenza.operators import ranking as rk
 from cadenza.operators import track_knn as tk
+from cadenza.operators.factors import FactorParams, factor_lists, fit_factor_model
 from cadenza.operators.evaluation import GOLD_SQL, means_sql, metrics_sql
 from cadenza.operators.playlist_knn import playlist_ctes
 from cadenza.operators.prepare import QUERY_SEEDS_SQL, TRAINING_CELLS_SQL
@@ -164,6 +166,43 @@ def compare_models_run(
     return ev.compare_two_models(persist_table(p, "metrics"), persist_table(t, "metrics"))
 
 
+class FactorRun(NamedTuple):
+    """``lists`` of every query, and ``metrics`` of the model and of popularity over the queries it can serve."""
+
+    lists: DataFrame
+    metrics: DataFrame
+
+
+def factor_model_run(
+    inputs: ModelInputs, path: str, params: FactorParams = FactorParams(), rec: RecommendParams = RecommendParams()
+) -> FactorRun:
+    """Learn latent factors from the training cells, list tracks for every query and compare with popularity.
+
+    The model is saved below ``path`` (see ``load_factor_model``), with a table
+    ``metrics`` beside it.  Queries without a known seed get the popularity list,
+    with null scores.
+    """
+    model = fit_factor_model(inputs.cells, params)
+    model.save(path)
+    popular = persist_table(popularity_lists(inputs, rec), "lists")
+    served = persist_table(inputs.known.select("qid").distinct(), "served-queries")
+    own = factor_lists(model, inputs.seeds, rec.k).unionByName(
+        popular.join(served, "qid", "left_anti").select("qid", "rank", "track_uri", "score")
+    )
+    lists = persist_table(own, "lists")
+    violations = rk.validate_recommendations(lists, inputs.query_seeds, rec.k)
+    # Lists are as long as asked for, unless training has no more tracks to offer.
+    offered = inputs.frequency.agg(F.count("*")).scalar() - F.size("seeds")
+    complete = inputs.query_seeds.where(offered >= rec.k).select("qid")
+    rk.assert_valid(violations.where("rule != 'short'").unionByName(violations.where("rule = 'short'").join(complete, "qid", "left_semi")))
+    rows = [
+        ev.evaluate(table, inputs.gold, served).select(F.lit(name).alias("model"), *ev.METRICS)
+        for name, table in (("factors", lists), ("popularity", popular))
+    ]
+    rows[0].unionByName(rows[1]).write.parquet(f"{path}/metrics")
+    return FactorRun(lists, inputs.spark.read.parquet(f"{path}/metrics"))
+
+
 def _suffixed(target: SubmissionTarget | None, suffix: str) -> SubmissionTarget | None:
     if target is None or target.path is None:
         return target
