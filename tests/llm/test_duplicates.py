@@ -6,9 +6,10 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cadenza.llm.components import component_ids
-from cadenza.llm.line_dedup import remove_repeated_lines, repeated_places, window_hashes
+from cadenza.llm.line_dedup import common_blocks, longest_order, remove_repeated_lines
 from cadenza.llm.near_dedup import near_duplicates
 from corpus import ODD_TEXTS, invented_words, sentences, table
 
@@ -136,16 +137,66 @@ def test_passages_inside_sentences_and_beside_edits_are_found(spark):
         assert 50 <= removed <= 52 and len(text.split()) == 110 - removed
 
 
-def common_blocks(later, earlier, counts, min_words):
+def aligned(later, earlier, counts, min_words):
     """Places of the lines that are found when each line is a word said as often as it has words."""
     size = dict(zip(later, counts))
-    sides = [np.repeat(np.array(side, np.uint64), [size.get(line, 1) for line in side]) for side in (later, earlier)]
-    places = repeated_places(*(window_hashes(side, min_words) for side in sides), min_words)
-    return np.unique(np.repeat(np.arange(len(later)), counts)[places]).tolist()
+    sides = [np.repeat(np.array(side, np.uint32), [size.get(line, 1) for line in side]) for side in (later, earlier)]
+    # Words are told apart, or a line would also repeat itself.
+    sides = [side * 1_000 + np.concatenate([np.arange(n) for n in np.unique(np.cumsum(np.diff(side, prepend=side[0]) != 0), return_counts=True)[1]]) for side in sides]
+    places = {place for first, end in common_blocks(*(side.astype(np.uint32) for side in sides), min_words) for place in range(first, end)}
+    return np.unique(np.repeat(np.arange(len(later)), counts)[sorted(places)]).tolist()
 
 
 def test_moved_and_repeated_blocks_are_aligned():
     earlier = [1, 2, 3, 4, 5, 6]
-    assert common_blocks([5, 6, 9, 1, 2, 3], earlier, [10] * 6, 20) == [0, 1, 3, 4, 5]
-    assert common_blocks([1, 2, 8, 1, 2], earlier, [10] * 5, 20) == [0, 1, 3, 4]
-    assert common_blocks([1, 8, 3, 9], earlier, [10] * 4, 20) == []
+    assert aligned([5, 6, 9, 1, 2, 3], earlier, [25] * 6, 20) == [0, 1, 3, 4, 5]
+    assert aligned([1, 2, 8, 1, 2], earlier, [25] * 5, 20) == [0, 1, 3, 4]
+    assert aligned([1, 8, 3, 9], earlier, [10] * 4, 20) == []
+
+
+def test_the_longest_common_order_is_found():
+    draw = random.Random(6)
+    for _ in range(200):
+        places = draw.sample(range(30), draw.randint(0, 9))
+        found = longest_order(list(enumerate(places)))
+        assert found == sorted(found) and [p for _, p in found] == sorted(p for _, p in found)
+        longest = [0] * (len(places) + 1)
+        for i, place in enumerate(places):
+            longest[i] = 1 + max((longest[j] for j in range(i) if places[j] < place), default=0)
+        assert len(found) == max(longest)
+
+
+def _stretches(text, size):
+    words = text.split()
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+
+def test_no_stretch_of_fifty_words_is_left_and_nothing_else_goes(spark):
+    draw = random.Random(12)
+    passages = [invented_words(700 + i, draw.randint(50, 200)) for i in range(15)]
+    texts = []
+    for i in range(120):
+        # Made-up texts of their own words and parts of passages, in any order and sometimes twice.
+        parts = [invented_words(2_000 + 10 * i + j, draw.randint(5, 60)) for j in range(3)]
+        for passage in draw.choices(passages, k=draw.randint(0, 3)):
+            start = draw.randint(0, len(passage) - 50)
+            parts.insert(draw.randint(0, len(parts)), passage[start : draw.randint(start + 50, len(passage))])
+        texts.append(" ".join(word for part in parts for word in part))
+    found, earlier, short = _texts(table(spark, texts)), set(), set()
+    for i, text in enumerate(texts):
+        left, removed = found[i]
+        assert not _stretches(left, 50) & earlier
+        repeated = {place + j for place in range(len(text.split()) - 29) if tuple(text.split()[place : place + 30]) in short for j in range(30)}
+        assert removed <= len(repeated) and len(left.split()) == len(text.split()) - removed
+        earlier |= _stretches(text, 50)
+        short |= _stretches(text, 30)
+
+
+def test_texts_that_share_an_id_and_rows_without_one(spark):
+    copied, own = " ".join(invented_words(41, 100)), " ".join(invented_words(42, 100))
+    rows = [(1, copied), (2, copied), (2, own), (2, own), (None, copied), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("id", F.lit(1)).withColumn("blocks", F.lit("x"))
+    found = remove_repeated_lines(docs)
+    assert found.columns == [*docs.columns, "words_removed"]
+    left = [row["text"] for row in found.collect()]
+    assert sorted(left, key=str) in (sorted([copied, "", own, own, copied, None], key=str), sorted([copied, copied, own, own, copied, None], key=str))
