@@ -15,7 +15,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -69,10 +69,10 @@ def lines(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def longest_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest part of ``pairs``, sorted by their first places, in which the second places rise too."""
+    """The longest part of ``pairs``, sorted by their first places, in which the second places never fall."""
     ends, last, before = [], [], []
     for number, (_, place) in enumerate(pairs):
-        pile = bisect_left(ends, place)
+        pile = bisect_right(ends, place)
         ends[pile : pile + 1], last[pile : pile + 1] = [place], [number]
         before.append(last[pile - 1] if pile else None)
     order, number = [], last[-1] if last else None
@@ -89,23 +89,35 @@ def _equal(one: np.ndarray, other: np.ndarray) -> int:
     return int(different.argmax()) if different.any() else size
 
 
+def _in_turn(left: list[tuple[int, int]], there: dict[int, list[int]]) -> list[tuple[int, int]]:
+    """Lines that a text repeats, each with the same copy in the other text, or with its last one."""
+    copy: Counter[int] = Counter()
+    pairs = []
+    for place, line in left:
+        pairs.append((place, there[line][min(copy[line], len(there[line]) - 1)]))
+        copy[line] += 1
+    return pairs
+
+
 def common_blocks(later: np.ndarray, earlier: np.ndarray, min_words: int) -> list[tuple[int, int]]:
     """First and end places of the blocks of ``later`` that patience diff aligns with ``earlier``."""
     there: dict[int, list[int]] = {}
     for place, line in zip(*(side.tolist() for side in lines(earlier, min_words))):
         there.setdefault(line, []).append(place)
     left = [(place, line) for place, line in zip(*(side.tolist() for side in lines(later, min_words))) if line in there]
-    blocks = []
+    blocks, found = [], np.zeros(len(later), bool)
     while left:
         times = Counter(line for _, line in left)
-        unique = [(place, there[line][0]) for place, line in left if times[line] == len(there[line]) == 1]
+        pairs = [(place, there[line][0]) for place, line in left if times[line] == len(there[line]) == 1]
         end = 0
-        for place, other in longest_order(unique or [(place, there[line][0]) for place, line in left]):
+        for place, other in longest_order(pairs or _in_turn(left, there)):
             if place >= end:
                 first = place - _equal(later[:place][::-1], earlier[:other][::-1])
                 end = place + _equal(later[place:], earlier[other:])
                 blocks.append((first, end))
-        left = [(place, line) for place, line in left if not any(first <= place < end for first, end in blocks)]
+                found[first:end] = True
+        missing = np.concatenate([[0], np.cumsum(~found)]).tolist()
+        left = [(place, line) for place, line in left if missing[place] < missing[place + min_words]]
     return blocks
 
 

@@ -154,6 +154,16 @@ def test_moved_and_repeated_blocks_are_aligned():
     assert aligned([1, 8, 3, 9], earlier, [10] * 4, 20) == []
 
 
+def test_texts_of_one_repeated_word_or_line_are_aligned_whole():
+    short, long = np.ones(600, np.uint32), np.ones(20_000, np.uint32)
+    lines = np.tile(np.arange(45, dtype=np.uint32), 300)
+    for later, earlier in ((long, short), (short, long), (lines, lines[:100]), (lines[7:], lines)):
+        gone = np.zeros(len(later), bool)
+        for first, end in common_blocks(later, earlier, 30):
+            gone[first:end] = True
+        assert gone.all()
+
+
 def test_the_longest_common_order_is_found():
     draw = random.Random(6)
     for _ in range(200):
