@@ -178,7 +178,7 @@ def repeated_blocks(docs: DataFrame, min_words: int = 30, id_col: str = "doc_id"
     words = words.groupBy("id").agg(F.min("digest").alias("digest"), F.min_by("words", "digest").alias("words"))
     words = write_table(words, "paired-words")
     earlier = words.select(F.col("id").alias("first"), F.col("words").alias("earlier"))
-    both = pairs.join(words, "id").join(earlier, "first").select("id", "digest", "words", "earlier")
+    both = words.join(broadcast_up_to(pairs), "id").join(earlier, "first").select("id", "digest", "words", "earlier")
     blocks = both.mapInArrow(_aligned(min_words), f"id long, digest long, blocks {_RANGES}").where(F.size("blocks") > 0)
     return blocks.groupBy("id", "digest").agg(F.flatten(F.collect_list("blocks")).alias("blocks"))
 
