@@ -24,8 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds from the texts, and count their characters anew."""
+    """Cut passages that an earlier document holds from the texts, and count their characters anew.
+
+    Documents of which nothing is left go.
+    """
     cut = line_dedup.remove_repeated_lines(docs)
+    cut = cut.where((F.col("words_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     changed = F.when(F.col("words_removed") > 0, F.length("text").cast("long"))
     return cut.withColumn("n_chars", F.coalesce(changed, "n_chars")).select(docs.columns)
 
