@@ -209,8 +209,9 @@ def remove_repeated_lines(
     joined = rows.join(broadcast_up_to(blocks, 200_000), ["id", "digest"], "left")
     # Only texts that change are handed to Python.
     affected = F.when(F.col("blocks").isNotNull(), F.col("row")[text_col])
-    cut = F.udf(without, "struct<text string, removed int>", useArrow=True)(affected, F.col("blocks"))
-    changed = joined.select("row", cut.alias("new"))
+    # Marked so that later filters on the result do not run the function a second time.
+    cut = F.udf(without, "struct<text string, removed int>", useArrow=True).asNondeterministic()
+    changed = joined.select("row", cut(affected, F.col("blocks")).alias("new"))
     new_text = F.coalesce("new.text", F.col("row")[text_col])
     columns = [(new_text if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns if name != "words_removed"]
     return changed.select(*columns, F.col("new.removed").alias("words_removed"))
