@@ -4,11 +4,14 @@ Two variable-order Markov models read URLs character by character: one has
 counted the URLs that rules allow, the other those that rules block.  Each
 predicts a character from the longest context it knows, smoothed by shorter
 ones.  A URL without a rule is judged by the difference of its two log
-likelihoods per character, against a threshold calibrated on the URLs with one.
+likelihoods per character.
 
-Counts cover every URL with a rule.  A context is kept if it makes up at least
-``MIN_SHARE`` of all characters read, so there are never more than
-``1 / MIN_SHARE`` contexts of each length, however many URLs were counted.
+All contexts of all URLs with a rule are counted, and stay in tables.  A
+character's likelihoods depend on the ``ORDER`` characters that end with it, so
+they are worked out once for each such window and summed up for each URL.
+
+The threshold is calibrated on every ``FOLDS``-th URL with a rule, judged by
+models that have not counted it.
 """
 
 from __future__ import annotations
@@ -17,17 +20,19 @@ import math
 from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cadenza.sources.workspace import write_table
+
 ORDER = 5
-MIN_SHARE = 5e-6
+FOLDS = 5
 #: Characters that a URL may hold, for the uniform guess below all contexts.
 _ALPHABET = 96
 #: Steps of the scale on which the threshold is calibrated.
 _STEP = 0.01
+#: Log likelihoods are summed as whole numbers, so that their order does not matter.
+_UNITS = 1_000_000
 
 
 class UrlRule(NamedTuple):
@@ -65,67 +70,100 @@ def _first_fit(rules: list[UrlRule], host: Column, path: Column, value) -> Colum
     )
 
 
-class UrlModel(NamedTuple):
-    """Counts after each context, for allowed and blocked URLs, and the calibrated threshold."""
+def url_windows(urls: DataFrame) -> DataFrame:
+    """``urls`` with one row per character and its ``window``: up to ``ORDER`` characters that end with it.
+
+    ``^`` and ``$`` mark the ends of a URL.
+    """
+    marked = F.split(F.concat(F.lit("^"), F.coalesce("url", F.lit("")), F.lit("$")), "")
+    places = F.sequence(F.lit(1), F.size("marked") - 1)
+    window = F.transform(places, lambda end: F.concat_ws("", *(F.get("marked", end - back) for back in reversed(range(ORDER)))))
+    return urls.withColumn("marked", marked).withColumn("window", F.explode(window)).drop("marked", "url")
+
+
+def _endings(windows: DataFrame, *columns: str) -> DataFrame:
+    """Every ending of each window as ``gram``, with its ``length``."""
+    lengths = F.explode(F.sequence(F.lit(1), F.length("window")))
+    return windows.select("*", lengths.alias("length")).select(*columns, "length", F.expr("right(window, length)").alias("gram"))
 
-    counts: dict[str, tuple[int, int]]
-    threshold: float
 
-    def margin(self, url: str | None) -> float:
-        """Log likelihood per character as an allowed URL less that as a blocked one."""
-        marked = f"^{url or ''}$"
-        total = 0.0
-        for end in range(1, len(marked)):
-            chances = [1 / _ALPHABET, 1 / _ALPHABET]
-            for start in range(end, max(-1, end - ORDER), -1):
-                seen = self.counts.get(marked[start:end])
-                if seen is None:
-                    break
-                after = self.counts.get(marked[start : end + 1], (0, 0))
-                # A context counts for as much as it has been seen; the shorter one for one more.
-                chances = [(a + chance) / (s + 1) for a, s, chance in zip(after, seen, chances)]
-            total += math.log(chances[0] / chances[1])
-        return total / (len(marked) - 1)
+def _summed(counts: DataFrame, by: Column) -> DataFrame:
+    return counts.groupBy(by).agg(F.array(*(F.sum(F.col("counts")[i]) for i in range(4))).alias("counts"))
 
 
-def fit_url_model(ruled: DataFrame, min_share: float = MIN_SHARE) -> UrlModel:
-    """Count contexts in all URLs of ``ruled`` (``url``, ``verdict``) and calibrate the threshold.
+def _window_margins(windows: DataFrame) -> DataFrame:
+    """``window``, ``margin`` and ``held_margin``: how much more likely its last character is in an allowed URL.
 
-    The threshold is where the share of allowed URLs below it and that of
-    blocked URLs above it are smallest together.  Without URLs of both
-    verdicts nothing can be compared, and every URL is allowed.
+    ``windows`` has a row per character with the ``verdict`` of its URL's rule, if
+    any, and whether that is ``held_out``, which ``held_margin`` has not counted.
     """
-    marked = F.concat(F.lit("^"), F.coalesce("url", F.lit("")), F.lit("$"))
-    places = ruled.select("verdict", marked.alias("marked")).select(
-        "verdict", "marked", F.explode(F.sequence(F.lit(1), F.length("marked"))).alias("place")
-    )
-    lengths = F.sequence(F.lit(1), F.least(F.lit(ORDER), F.length("marked") - F.col("place") + 1))
-    from_place = F.transform(lengths, lambda n: F.substring("marked", F.col("place"), n))
-    grams = places.select("verdict", F.explode(from_place).alias("gram"))
-    allowed, blocked = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in ("allow", "block"))
-    counts = grams.groupBy("gram").agg(allowed, blocked)
-    characters = ruled.agg(F.sum(F.length(F.coalesce("url", F.lit(""))) + 2)).first()[0] or 0
-    kept = counts.where(F.col("allow") + F.col("block") >= min_share * characters).toArrow()
-    table = dict(zip(kept["gram"].to_pylist(), zip(kept["allow"].to_pylist(), kept["block"].to_pylist())))
-    table[""] = tuple(sum(row[i] for gram, row in table.items() if len(gram) == 1) for i in (0, 1))
-    model = UrlModel(table, -math.inf)
-
-    step = F.floor(_margins(model)(F.col("url")) / _STEP).cast("int")
-    scale = ruled.groupBy(step.alias("step")).agg(allowed, blocked).orderBy("step").toPandas()
-    if not scale["allow"].sum() or not scale["block"].sum():
-        return model
-    wrongly_blocked = (scale["allow"].cumsum() - scale["allow"]) / scale["allow"].sum()
-    wrongly_allowed = 1 - (scale["block"].cumsum() - scale["block"]) / scale["block"].sum()
-    best = int(np.argmin(wrongly_blocked + wrongly_allowed))
-    return model._replace(threshold=float(scale["step"][best]) * _STEP)
-
-
-def _margins(model: UrlModel):
-    @F.pandas_udf("double")
-    def margins(urls: pd.Series) -> pd.Series:
-        return urls.map(model.margin, na_action=None).astype(float)
-
-    return margins
+    rows = [(F.col("verdict") == verdict) & among for among in (F.lit(True), ~F.col("held_out")) for verdict in ("allow", "block")]
+    # Weighted by the number of pages with that URL.
+    counted = [F.sum(F.when(row, F.col("pages")).otherwise(0)) for row in rows]
+    known = write_table(windows.groupBy("window").agg(F.array(*counted).alias("counts")), "url-windows")
+    ruled = known.where(F.col("counts")[0] + F.col("counts")[1] > 0)
+    after = write_table(_summed(_endings(ruled, "counts"), F.col("gram")), "url-contexts")
+    context = F.expr("left(gram, length(gram) - 1)")
+    seen = _summed(after, context.alias("context")).withColumnRenamed("counts", "seen")
+    lookups = _endings(known, "window").join(after, "gram", "left").withColumn("context", context).join(seen, "context", "left")
+    none = F.array(*[F.lit(0).cast("long")] * 4)
+    steps = F.struct("length", F.coalesce("counts", none).alias("after"), F.coalesce("seen", none).alias("seen"))
+
+    def longer(chances: Column, step: Column) -> Column:
+        # A context counts for as much as it has been seen; the shorter one for one more.
+        hits = F.zip_with(chances, step["after"], lambda chance, count: chance + count)
+        return F.zip_with(hits, step["seen"], lambda hit, count: hit / (count + 1))
+
+    guess = F.array(*[F.lit(1 / _ALPHABET)] * 4)
+    chances = F.aggregate(F.array_sort(F.collect_list(steps)), guess, longer)
+    found = lookups.groupBy("window").agg(chances.alias("chances"))
+    margin, held = (F.round(F.log(F.col("chances")[i] / F.col("chances")[i + 1]) * _UNITS).cast("long") for i in (0, 2))
+    return found.select("window", margin.alias("margin"), held.alias("held_margin"))
+
+
+def calibrated_threshold(scale: list[Row]) -> float:
+    """The margin from which on URLs are allowed, from ``step``, ``allow`` and ``block`` of held-out URLs.
+
+    The share of allowed URLs below it and that of blocked URLs from it on are
+    smallest together.  Of all such margins it is the one nearest to halfway between
+    the means of both kinds.
+    """
+    scale = sorted(scale, key=lambda row: row["step"])
+    allowed, blocked = (sum(row[verdict] for row in scale) for verdict in ("allow", "block"))
+    if not allowed or not blocked:
+        return 0.0
+    halfway = sum((row["step"] + 0.5) * (row["allow"] / allowed + row["block"] / blocked) for row in scale) / 2
+    ranges = [(scale[0]["step"], scale[0]["step"])]
+    ranges += [(before["step"] + 1, row["step"]) for before, row in zip(scale, scale[1:])]
+    ranges.append((scale[-1]["step"] + 1, scale[-1]["step"] + 1))
+    wrong, choices = blocked * allowed, []
+    for (first, last), row in zip(ranges, [*scale, None]):
+        nearest = min(max(first, halfway), last)
+        choices.append((wrong, abs(nearest - halfway), nearest))
+        if row:
+            wrong += row["allow"] * blocked - row["block"] * allowed
+    return min(choices)[2] * _STEP
+
+
+def url_margins(urls: DataFrame) -> tuple[DataFrame, float]:
+    """``key`` and ``margin`` of every URL, and the margin from which on URLs are allowed.
+
+    ``urls`` has one row per URL: ``key``, ``url``, the ``verdict`` of its rule, if
+    any, and its number of ``pages``.  Without URLs of both verdicts nothing can be
+    compared, and every URL is allowed.
+    """
+    windows = url_windows(urls.withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(FOLDS)) == 0))
+    scores = write_table(_window_margins(windows), "url-window-margins")
+    means = [(F.sum(name) / F.count("*") / _UNITS).alias(name) for name in ("margin", "held_margin")]
+    margins = windows.join(scores, "window").groupBy("key", "verdict", "held_out").agg(*means)
+    margins = write_table(margins, "url-margins")
+    counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in ("allow", "block")]
+    ruled = margins.agg(*counts).first()
+    if not ruled["allow"] or not ruled["block"]:
+        return margins.select("key", "margin"), -math.inf
+    held_out = margins.where("held_out AND verdict IS NOT NULL")
+    scale = held_out.groupBy(F.floor(F.col("held_margin") / _STEP).alias("step")).agg(*counts).collect()
+    return margins.select("key", "margin"), calibrated_threshold(scale)
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -141,7 +179,10 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], id_col: str = "page_id",
     parts = urls.select("id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     fits = (_first_fit(rules, F.col("host"), F.col("path"), value) for value in (lambda r: r.name, lambda r: r.verdict))
     judged = parts.withColumns(dict(zip(("rule", "verdict"), fits)))
-    model = fit_url_model(judged.where("rule IS NOT NULL"))
-    scored = judged.withColumn("margin", _margins(model)(F.col("url")))
-    by_model = F.when(F.col("margin") >= model.threshold, "allow").otherwise("block")
-    return scored.select("id", "host", "path", "rule", F.coalesce("verdict", by_model).alias("verdict"), "margin")
+    judged = judged.withColumn("key", F.unhex(F.md5(F.coalesce("url", F.lit("")).cast("binary"))))
+    urls = judged.groupBy("key").agg(F.first("url").alias("url"), F.first("verdict").alias("verdict"), F.count("*").alias("pages"))
+    margins, threshold = url_margins(urls)
+    by_model = F.when(F.col("margin") >= threshold, "allow").otherwise("block")
+    return judged.join(margins, "key").select(
+        "id", "host", "path", "rule", F.coalesce("verdict", by_model).alias("verdict"), "margin"
+    )

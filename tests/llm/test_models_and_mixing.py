@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ import pytest
 from cadenza.llm.language_id import fit_language_model, identify_languages
 from cadenza.llm.mixing import mix_sources, mixed_documents, shard_quotas, share_targets
 from cadenza.llm.toxicity import fit_ordinal, fit_toxicity_model, score_toxicity
-from cadenza.llm.url_filter import UrlRule, judge_urls
+from cadenza.llm.url_filter import UrlRule, calibrated_threshold, judge_urls
 from corpus import ODD_TEXTS, invented_words, table
 
 
@@ -89,6 +91,55 @@ def test_urls_without_a_rule_are_judged_by_their_characters(spark):
     assert np.mean([row["verdict"] == ("allow" if i < 20 else "block") for i, row in enumerate(rows)]) > 0.9
 
 
+def _plain_margin(url, allowed, blocked):
+    """Log likelihood per character of both models, read from all texts anew."""
+    total, marked = 0.0, f"^{url}$"
+    tables = []
+    for texts in (allowed, blocked):
+        after, seen = Counter(), Counter()
+        for text in (f"^{text}$" for text in texts):
+            for end in range(1, len(text)):
+                for start in range(max(0, end - 4), end + 1):
+                    after[text[start : end + 1]] += 1
+                    seen[text[start:end]] += 1
+        tables.append((after, seen))
+    for end in range(1, len(marked)):
+        chances = []
+        for after, seen in tables:
+            chance = 1 / 96
+            for start in range(end, max(-1, end - 5), -1):
+                chance = (after[marked[start : end + 1]] + chance) / (seen[marked[start:end]] + 1)
+            chances.append(chance)
+        total += math.log(chances[0] / chances[1])
+    return total / (len(marked) - 1)
+
+
+def test_margins_match_a_plain_version(spark):
+    good = [f"http://{word}.com/{i % 7}" for i, word in enumerate(invented_words(1, 40))]
+    bad = [f"http://bad.com/ads/{word}" for word in invented_words(3, 30)] * 2
+    new = ["http://new.org/ads", "", "é😀^$", "http://long.org/" + "ads/" * 20_000]
+    pages = spark.createDataFrame(list(enumerate([*good, *bad, *new, None])), "page_id long, url string")
+    rows = judge_urls(pages, RULES).orderBy("id").collect()
+    assert len(rows) == 105 and rows[-1]["margin"] == rows[101]["margin"]
+    for i, url in enumerate([*good, *bad, *new]):
+        assert rows[i]["margin"] == pytest.approx(_plain_margin(url, good, bad), abs=1e-5)
+
+
+def test_a_rare_blocked_word_counts_among_many_urls(spark):
+    many = spark.range(30_000).selectExpr("id AS page_id", "concat('http://site', id % 997, '.com/page/', id) AS url")
+    rare = [(-i, f"http://bad.com/ads/jackpot{i}") for i in range(1, 9)] + [(-100, "http://new.org/jackpot"), (-101, "http://new.org/page/3")]
+    found = judge_urls(many.unionByName(spark.createDataFrame(rare, "page_id long, url string")), RULES).where("id <= -100")
+    assert [row["verdict"] for row in found.orderBy("id").collect()] == ["allow", "block"]
+
+
+def test_the_threshold_lies_between_both_kinds():
+    steps = [{"step": step, "allow": allow, "block": block} for step, allow, block in ((9, 5, 0), (-20, 0, 4), (-11, 0, 1), (40, 5, 0))]
+    # Halfway between -17.7 and 25 steps; then at the end of the gap that comes nearest to it.
+    assert calibrated_threshold(steps) == pytest.approx(0.0365)
+    assert calibrated_threshold([*steps, {"step": 5, "allow": 0, "block": 1}]) == pytest.approx(0.06)
+    assert calibrated_threshold([]) == calibrated_threshold(steps[:1]) == 0
+
+
 def test_targets_share_out_what_full_sources_cannot_take():
     assert share_targets([10, 100, 0, 90], [1, 1, 5, 2], 3) == pytest.approx([30, 170 / 3, 0, 340 / 3])
     assert share_targets([], [], 3) == []
