@@ -241,50 +241,52 @@ def approx_track_neighbors(
     sketch_size: int = 2_048,
     top_k: int = 100,
     min_similarity: float = 0.01,
+    spare: int = 4,
 ) -> DataFrame:
-    """Approximate neighbours of every track from bottom-k MinHash sketches.
-
-    Each track keeps the ``sketch_size`` playlists with the smallest 64-bit
-    hash of the id (one hash for all tracks, so sketches are consistent).
-    The share of a track's sketch that holds j estimates ``cooc(i, j) /
-    df(i)``.  Where the sketch is a sample, the share is lowered by its
-    standard error, so that a chance hit does not lift a rare track, and the
-    overlap never exceeds the smaller of both tracks.  Work per track is bounded by the sketch size instead of
-    ``df(i)``, which makes the whole catalogue affordable.  Output
-    ``(track_uri, nb_rank, neighbor_uri, cooc_est, sim_est)``.
+    """Neighbours of every track of the catalogue: ``(track_uri, nb_rank, neighbor_uri, cooc, sim)``.
+
+    Every ``cooc`` and ``sim`` is exact.  Only which pairs of two frequent
+    tracks are compared is approximate, so a pair with a track in at most
+    ``sketch_size`` playlists is never missed: it is counted from that track's
+    side.  Tracks in more playlists have a bottom-k MinHash sketch each, the
+    ``sketch_size`` playlists with the smallest hash of their id.  The
+    ``spare * top_k`` frequent tracks that fill most of a sketch for their own
+    frequency are candidates, whose common playlists are then all counted.
     """
-    rows = cells.join(frequency, "track_uri").withColumn("_h", F.xxhash64(F.col("playlist_id")))
+    codes = track_codes(frequency)
+    frequent = F.col("df") > F.lit(sketch_size)
+    rare = cells.join(frequency.where(~frequent), "track_uri", "left_semi")
+    hot = write_table(cells.join(frequency.where(frequent), "track_uri"), "frequent-cells")
+
+    pair, turned = F.struct("tid", "ntid"), F.struct(F.col("ntid").alias("tid"), F.col("tid").alias("ntid"))
+    sides = F.when(frequent, F.array(pair, turned)).otherwise(F.array(pair))
+    counted = coded_cooccurrence(rare, cells, codes, 1).join(codes.select(F.col("tid").alias("ntid"), "df"), "ntid")
+    counted = counted.select(F.explode(sides).alias("pair"), "cooc").select("pair.*", "cooc")
+
     sketch = topk_split(
-        rows,
+        hot,
         ["track_uri"],
-        [F.col("_h").asc(), F.col("playlist_id").asc()],
+        [F.xxhash64("playlist_id").asc(), F.col("playlist_id").asc()],
         sketch_size,
         F.greatest(F.ceil(F.col("df") / F.lit(64 * sketch_size)), F.lit(1)),
         F.col("playlist_id"),
         rank_col="_r",
     )
-    sizes = sketch.groupBy("track_uri").agg(F.count(F.lit(1)).alias("_s"))
-    hits = (
-        sketch.select("track_uri", "playlist_id")
-        .join(cells.withColumnRenamed("track_uri", "neighbor_uri"), "playlist_id")
-        .where(F.col("track_uri") != F.col("neighbor_uri"))
-        .groupBy("track_uri", "neighbor_uri")
-        .agg(F.count(F.lit(1)).alias("_hits"))
+    hits = coded_cooccurrence(sketch, hot, codes, 1).join(codes.select(F.col("tid").alias("ntid"), "df"), "ntid")
+    filled = (F.col("cooc") * F.col("cooc") / F.col("df")).desc()
+    candidates = write_table(
+        topk(hits, ["tid"], [filled, F.col("ntid").asc()], spare * top_k).select("tid", "ntid"), "track-candidates"
     )
-    f_i = frequency.select("track_uri", F.col("df").alias("df_i"))
-    f_j = frequency.select(F.col("track_uri").alias("neighbor_uri"), F.col("df").alias("df_j"))
-    est = (
-        hits.join(sizes, "track_uri")
-        .join(f_i, "track_uri")
-        .join(f_j, "neighbor_uri")
-        .withColumn("_sure", F.col("_hits") - F.when(F.col("_s") < F.col("df_i"), F.sqrt("_hits")).otherwise(0.0))
-        .withColumn("cooc_est", F.least(F.col("_sure") * F.col("df_i") / F.col("_s"), F.col("df_j").cast("double")))
-        .withColumn("sim_est", F.col("cooc_est") / F.sqrt((F.col("df_i") * F.col("df_j")).cast("double")))
-        .where(F.col("sim_est") >= F.lit(min_similarity))
+    held = hot.join(codes.select("track_uri", "tid"), "track_uri").select("playlist_id", "tid")
+    common = (
+        held.join(held.withColumnRenamed("tid", "ntid"), "playlist_id")
+        .join(candidates, ["tid", "ntid"], "left_semi")
+        .groupBy("tid", "ntid")
+        .agg(F.count(F.lit(1)).alias("cooc"))
     )
-    return topk(
-        est, ["track_uri"], [F.col("sim_est").desc(), F.col("neighbor_uri").asc()], top_k, rank_col="nb_rank"
-    ).select("track_uri", F.col("nb_rank").cast("int"), "neighbor_uri", "cooc_est", "sim_est")
+    pairs = decode_pairs(counted.unionByName(common), codes)
+    cosine = pairs.withColumn("sim", _cosine(F.col("cooc"), F.col("df_i"), F.col("df_j")))
+    return track_neighbors(cosine.where(F.col("sim") >= F.lit(min_similarity)), top_k)
 
 
 # ------------------------------------------------------- reference SQL ----

@@ -83,7 +83,7 @@ def test_sketched_neighbours_are_exact_when_every_track_fits(spark, small_dir):
     rows = approx.collect()
     assert rows
     for r in rows:
-        assert r["sim_est"] == pytest.approx(exact_sim[(r["track_uri"], r["neighbor_uri"])], abs=1e-9)
+        assert r["sim"] == pytest.approx(exact_sim[(r["track_uri"], r["neighbor_uri"])], abs=1e-9)
 
 
 def test_small_sketches_find_the_neighbours_of_frequent_tracks(spark):
@@ -98,7 +98,26 @@ def test_small_sketches_find_the_neighbours_of_frequent_tracks(spark):
     found = tk.approx_track_neighbors(cells, prep.track_frequency(cells), sketch_size=128).collect()
     best = {row["neighbor_uri"] for row in found if row["track_uri"] == "hot" and row["nb_rank"] <= 10}
     assert best == {f"friend{i}" for i in range(10)}
-    assert max(row["sim_est"] for row in found) <= 1 + 1e-9
+    assert max(row["sim"] for row in found) <= 1 + 1e-9
+
+
+def test_tracks_larger_than_their_sketch_keep_their_neighbours(spark):
+    """Four tastes with 15 tracks each, all in about twice as many playlists as a sketch holds."""
+    draw, rows = random.Random(8), set()
+    for playlist in range(800):
+        taste = draw.randrange(4)
+        rows |= {(playlist, f"hot{i}") for i in range(60) if draw.random() < (0.5 if i % 4 == taste else 0.05)}
+        rows |= {(playlist, f"rare{draw.randrange(500)}") for _ in range(3)}
+    cells = spark.createDataFrame(sorted(rows), "playlist_id long, track_uri string")
+    frequency = prep.track_frequency(cells)
+    rows = tk.approx_track_neighbors(cells, frequency, sketch_size=64, top_k=10, spare=2).collect()
+    matrix = tk.track_similarity_matrix(cells, frequency, min_cooccurrence=1)
+    exact = tk.track_neighbors(matrix.join(frequency.toDF("neighbor_uri", "df_j"), "neighbor_uri"), 10).collect()
+    found, best = ({(r["track_uri"], r["neighbor_uri"]): (r["cooc"], r["sim"]) for r in side} for side in (rows, exact))
+    kept = [pair in found for pair in best if pair[0].startswith("hot")]
+    assert len(kept) == 600 and sum(kept) >= 0.9 * len(kept)
+    assert all(found[pair] == pytest.approx(best[pair]) for pair in best if pair in found)
+    assert {pair for pair in best if pair[0].startswith("rare")} <= set(found)
 
 
 def test_records_that_differ_only_in_which_value_is_null_stay_apart(spark):
