@@ -164,10 +164,15 @@ def metrics_from_hit_ranks(r: Column, ranks: Column, n_tracks: Column, params: E
     ]
 
 
+def exact_mean(metric: str) -> Column:
+    """The mean of a metric, summed as decimals so that no order of rows can change it."""
+    return F.avg(F.col(metric).cast("decimal(20,15)")).cast("double")
+
+
 def mean_metrics(per_query: DataFrame) -> DataFrame:
     """Unweighted means of the three metrics; 0, 0, 0 without queries."""
     return per_query.agg(
-        *[F.coalesce(F.avg(F.col(m).cast("double")), F.lit(0.0)).alias(m) for m in METRICS]
+        *[F.coalesce(exact_mean(m), F.lit(0.0)).alias(m) for m in METRICS]
     )
 
 
@@ -251,7 +256,7 @@ def metrics_by_category(per_query_by_model: DataFrame, categories: DataFrame) ->
         .groupBy("model", "num_samples", "has_title")
         .agg(
             F.count(F.lit(1)).cast("long").alias("n_queries"),
-            *[F.avg(F.col(m).cast("double")).alias(m) for m in METRICS],
+            *[exact_mean(m).alias(m) for m in METRICS],
         )
     )
 

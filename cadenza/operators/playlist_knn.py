@@ -25,7 +25,7 @@ from cadenza.config import PlaylistKnnParams, RecommendParams
 from cadenza.functions.columns import fixed_point, from_fixed_point
 from cadenza.functions.pairs import co_occurrence_counts
 from cadenza.functions.partitioning import spread
-from cadenza.functions.ranking import topk
+from cadenza.functions.ranking import dense_index, topk
 from cadenza.operators.prepare import QUERY_SEEDS_SQL, TRAINING_CELLS_SQL
 from cadenza.operators.ranking import MODEL_BACKFILL_SQL, POOL_SQL, popularity_backfill, rank_candidates
 
@@ -176,7 +176,12 @@ def playlist_similarity_matrix(cells: DataFrame, norms: DataFrame, block_size: i
 
 
 def similar_playlists(cells: DataFrame, norms: DataFrame, given: DataFrame, block_size: int = 2_000) -> DataFrame:
-    """For each given id, all other playlists sharing a track, best first."""
+    """For each given id, all other playlists sharing a track, best first.
+
+    Rows are ordered by ``overlap * overlap / other_len``, which is the same for
+    equal cosines however they round.  All rows are sorted at once by ranges and
+    each id's first place is subtracted, so no task sorts all matches of one id.
+    """
     lens = norms.select("playlist_id", "len")
     pairs = (
         playlist_pairs(cells, block_size, left=given)
@@ -186,15 +191,18 @@ def similar_playlists(cells: DataFrame, norms: DataFrame, given: DataFrame, bloc
         .select(
             "playlist_id",
             "other_id",
+            (F.col("overlap") * F.col("overlap") / F.col("other_len")).alias("closeness"),
             (
                 F.col("overlap").cast("double")
                 / F.sqrt(F.col("len").cast("double") * F.col("other_len").cast("double"))
             ).alias("sim"),
         )
     )
-    return topk(
-        pairs, ["playlist_id"], [F.col("sim").desc(), F.col("other_id").asc()], None, rank_col="sim_rank"
-    ).select("playlist_id", F.col("sim_rank").cast("int"), "other_id", "sim")
+    ranked = dense_index(pairs, [F.col("playlist_id").asc(), F.col("closeness").desc(), F.col("other_id").asc()])
+    first = ranked.groupBy("playlist_id").agg(F.min("idx").alias("first"))
+    return ranked.join(first, "playlist_id").select(
+        "playlist_id", (F.col("idx") - F.col("first") + 1).cast("int").alias("sim_rank"), "other_id", "sim"
+    )
 
 
 def duplicate_playlists(cells: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from cadenza.plans import runs
 from cadenza.plans.inputs import ModelInputs, persist_table
 from cadenza.sources import submission_files as sf
 from cadenza.sources import tables
-from cadenza.sources.workspace import work_path
+from cadenza.sources.workspace import save_table, work_path
 
 # Identity written into the header of submission files produced by the jobs.
 DEFAULT_TEAM = "example team"
@@ -113,7 +113,9 @@ def split_challenge_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_submission_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sf.parse_submission_lines(tables.submission_lines(spark, data_dir)).rows
+    """Ranked rows, written below the checkpoint folder with the lines that could not be parsed."""
+    parsed = sf.parse_submission_lines(tables.submission_lines(spark, data_dir))
+    return sf.write_parsed(parsed, work_path(spark, "parsed-submissions"))
 
 
 def validate_submission_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +135,7 @@ def team_scores(raw: DataFrame, inputs: ModelInputs, with_place: bool = True) ->
     recs, lengths = sf.submission_lists(raw, inputs.query_ids)
     pairs = sf.team_query_pairs(raw.select("team").distinct(), inputs.query_ids)
     pq = ev.per_query_metrics(recs, inputs.gold, pairs, EvalParams(), keys=("team", "qid"), lengths=lengths)
-    means = pq.groupBy("team").agg(*[F.avg(F.col(m).cast("double")).alias(m) for m in ev.METRICS])
+    means = pq.groupBy("team").agg(*[ev.exact_mean(m).alias(m) for m in ev.METRICS])
     if not with_place:
         return means
     # One row per team, so the global ranking window is small.
@@ -147,8 +149,8 @@ def write_submission_job(spark: SparkSession, data_dir: str, sep: str = ", ", co
     """Popularity lists written as a submission, read back as ``(line_no, line)``."""
     inputs = _inputs(spark, data_dir, True)
     lists = runs.checked_lists(inputs, runs.popularity_lists(inputs), RecommendParams().k)
-    path = work_path(spark, "submission")
-    sf.write_submission(lists, path, DEFAULT_TEAM, DEFAULT_EMAIL, sep, compression=compression)
+    path = work_path(spark, "submission") + (".txt.gz" if compression else ".txt")
+    sf.write_single_submission(lists, path, DEFAULT_TEAM, DEFAULT_EMAIL, sep, compression)
     return sf.read_text_lines(spark, path)
 
 
@@ -161,14 +163,12 @@ def write_submission_gzip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_music_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and sizes of all tracks, albums and artists, written as a table."""
-    path = work_path(spark, "music-catalog")
-    music_catalog(tables.playlists(spark, data_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    return save_table(music_catalog(tables.playlists(spark, data_dir)), work_path(spark, "music-catalog"))
 
 
 def interactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cell table, persisted as a reusable Parquet table."""
-    return persist_table(prep.interactions(tables.playlists(spark, data_dir)), "interactions")
+    """The cell table, saved as a Parquet table that later sessions can read."""
+    return save_table(prep.interactions(tables.playlists(spark, data_dir)), work_path(spark, "interactions"))
 
 
 def id_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,8 +376,8 @@ def track_cosine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_neighbors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The neighbour table, persisted for reuse."""
-    return runs.fit_neighbors(_inputs(spark, data_dir, True))
+    """The neighbour table, saved for later sessions."""
+    return save_table(runs.fit_neighbors(_inputs(spark, data_dir, True), persist=False), work_path(spark, "track-neighbors"))
 
 
 def track_knn_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:

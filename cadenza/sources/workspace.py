@@ -48,6 +48,12 @@ def remove_on_exit(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
 
 
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the new folder ``path``, which stays for later sessions, and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in a new folder below the checkpoint folder and
     read it back.
