@@ -6,20 +6,25 @@
    into equal bins and each keeps its smallest hash.  An empty bin borrows the
    value of a bin chosen by a hash of the pair (bin, attempt), which is the
    same in every text.
-3. Bands of the signature are bucket keys, and so are pairs of neighbouring
-   bands, which tell close copies apart from texts that share a passage.  In
-   each bucket every text is compared with one centre first, so a bucket of
-   copies gives one candidate per member.
+3. Bands of the signature are bucket keys, longer ones for a higher limit.  In
+   each bucket every text is compared with one centre only, so a bucket gives
+   one candidate per member at most, whatever its size.
 4. Candidates are confirmed on the full sets.
 5. A centre has then met its whole bucket and leaves it.  Buckets that still hold
-   texts from different groups get new centres, those with the most links first,
-   which an original has among its edited copies, then the smallest sets.  Each
-   round takes four times as many, until every bucket is one group or empty.
+   texts from different groups are split by three further bands each, and every part
+   gets a centre of its own: the text with the most links, which an original has
+   among its edited copies, then the smallest set.  Parts hold ever closer texts,
+   and the search ends when each is one group.
+
+Pairs grow with the number of texts, not with its square.  The price is that a link
+can be missed if other texts were centres until a split parted its two ends, and
+no other links join them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,8 +40,10 @@ from cadenza.sources.workspace import write_table
 
 SHINGLE_WORDS = 5
 BANDS = 40
-BAND_ROWS = 6
-_BINS = BANDS * BAND_ROWS
+#: How often texts at the limit should share a band, at least: all of 40 differ once in 2,800 times.
+BAND_CHANCE = 0.18
+#: Further bands that each split a mixed bucket.
+SPLITS = 3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,7 +62,7 @@ def _lenders(bins: int, block: int, attempts: int = 64) -> np.ndarray:
     return (_mixed(attempt[:, None] + asking) % np.uint64(bins)).astype(np.int64)
 
 
-def signature(hashes: np.ndarray, bins: int = _BINS) -> np.ndarray:
+def signature(hashes: np.ndarray, bins: int) -> np.ndarray:
     """The densified one-permutation signature of a set of 64-bit hashes.
 
     ``hashes`` must be sorted, unsigned and not empty.
@@ -123,59 +130,76 @@ _SIGNED = pa.schema(
 )
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _band_rows(min_similarity_pct: int) -> int:
+    """The most rows of a band that texts at the limit share with ``BAND_CHANCE``; 40 at most."""
+    similarity = min(max(min_similarity_pct / 100, 0.01), 0.96)
+    return max(1, int(math.log(BAND_CHANCE) / math.log(similarity)))
+
+
+def _signed(texts: DataFrame, band_rows: int) -> DataFrame:
     """Size, digest and band keys of every text's shingles; a text without any has no keys."""
-    weights = _mixed(np.arange(1, BAND_ROWS + 1, dtype=np.uint64))
-    for batch in batches:
-        sizes, digests, bands = [], [], []
-        for shingles in _sets_of(batch, SHINGLE_WORDS):
-            sizes.append(len(shingles))
-            digests.append(hashlib.md5(shingles.tobytes()).digest())
-            if not len(shingles):
-                bands.append(None)
-                continue
-            rows = _mixed(signature(shingles)).reshape(BANDS, BAND_ROWS)
-            bands.append(_mixed((rows * weights).sum(axis=1, dtype=np.uint64)).view(np.int64))
-        columns = [batch.column("id"), *(pa.array(c, f.type) for c, f in zip((sizes, digests, bands), list(_SIGNED)[1:]))]
-        yield pa.record_batch(columns, schema=_SIGNED)
+    weights = _mixed(np.arange(1, band_rows + 1, dtype=np.uint64))
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, digests, bands = [], [], []
+            for shingles in _sets_of(batch, SHINGLE_WORDS):
+                sizes.append(len(shingles))
+                digests.append(hashlib.md5(shingles.tobytes()).digest())
+                if not len(shingles):
+                    bands.append(None)
+                    continue
+                rows = _mixed(signature(shingles, BANDS * band_rows)).reshape(BANDS, band_rows)
+                bands.append(_mixed((rows * weights).sum(axis=1, dtype=np.uint64)).view(np.int64))
+            found = (pa.array(c, f.type) for c, f in zip((sizes, digests, bands), list(_SIGNED)[1:]))
+            yield pa.record_batch([batch.column("id"), *found], schema=_SIGNED)
+
+    return texts.mapInArrow(sign, _SIGNED_DDL)
 
 
 def _buckets(signed: DataFrame) -> DataFrame:
-    """The members of every bucket that holds two texts or more."""
-    keys = signed.select("id", "n_shingles", "bands", F.posexplode("bands").alias("band", "key")).select(
-        "id",
-        "n_shingles",
-        F.explode(
-            F.array(F.xxhash64("band", "key"), F.xxhash64("band", "key", F.get("bands", F.col("band") + 1)))
-        ).alias("bucket"),
-    )
-    shared = keys.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return keys.join(shared.select("bucket"), "bucket")
+    """The members of every bucket that holds two texts or more; each is a group of its own."""
+    keys = signed.select("id", "n_shingles", F.posexplode("bands").alias("band", "key"))
+    keys = keys.select("id", "n_shingles", "band", F.xxhash64("band", "key").alias("bucket"), F.col("id").alias("group"))
+    return _of_several_groups(keys)
 
 
-def _mixed_buckets(buckets: DataFrame, centres: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The members that have not been centres, of buckets where these are from different groups."""
-    waiting = (
-        buckets.select("bucket", "id", "n_shingles")
+def _of_several_groups(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold texts from different groups."""
+    ends = members.groupBy("bucket").agg(F.min("group").alias("first"), F.max("group").alias("last"))
+    return members.join(ends.where("first < last").select("bucket"), "bucket")
+
+
+def _waiting(members: DataFrame, centres: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of still mixed buckets that have not been centres there, with their groups and numbers of links."""
+    left = (
+        members.select("bucket", "id", "n_shingles", "band")
         .join(centres.select("bucket", "centre.id"), ["bucket", "id"], "left_anti")
         .join(groups, "id", "left")
-        .select("bucket", "id", "n_shingles", F.coalesce("component_id", "id").alias("group"))
+        .select("bucket", "id", "n_shingles", "band", F.coalesce("component_id", "id").alias("group"))
     )
-    mixed = waiting.groupBy("bucket").agg(F.min("group").alias("first"), F.max("group").alias("last"))
     ends = links.select(F.explode(F.array("id", "centre")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
-    return waiting.join(mixed.where("first < last").select("bucket"), "bucket").join(ends, "id", "left")
+    return _of_several_groups(left).join(ends, "id", "left")
+
+
+def _split(members: DataFrame, bands: DataFrame) -> DataFrame:
+    """The still mixed parts into which the next bands split each bucket."""
+    following = F.array(*(F.pmod(F.col("band") + step, F.lit(BANDS)) for step in range(1, SPLITS + 1)))
+    parts = members.join(bands, "id").withColumn("band", F.explode(following))
+    return _of_several_groups(
+        parts.withColumn("bucket", F.xxhash64("bucket", "band", F.get("bands", F.col("band")))).drop("bands")
+    )
 
 
-def _centres(members: DataFrame, number: int) -> DataFrame:
-    """Up to ``4 ** number`` centres of every bucket, each the first of the members that a hash gives it."""
-    slot = F.pmod(F.xxhash64("id", F.lit(number)), F.lit(4**number))
-    rank = F.struct(F.coalesce("links", F.lit(0)), -F.col("n_shingles"), -F.col("id")) if number else -F.col("id")
-    centre = F.max_by(F.struct("id", "n_shingles", "group"), rank)
-    return members.groupBy("bucket", slot.alias("slot")).agg(centre.alias("centre")).select("bucket", "centre")
+def _centres(members: DataFrame) -> DataFrame:
+    """One centre of every bucket: most links, then fewest shingles, then the smallest id."""
+    links = F.coalesce("links", F.lit(0)) if "links" in members.columns else F.lit(0)
+    rank = F.struct(links, -F.col("n_shingles"), -F.col("id"))
+    return members.groupBy("bucket").agg(F.max_by(F.struct("id", "n_shingles", "group"), rank).alias("centre"))
 
 
 def _candidates(members: DataFrame, centres: DataFrame, min_similarity_pct: int) -> DataFrame:
-    """Pairs of a bucket's centres and members of other groups whose sizes allow a link."""
+    """Pairs of a bucket's centre and members of other groups whose sizes allow a link."""
     small, large = (f("n_shingles", "centre.n_shingles") for f in (F.least, F.greatest))
     return (
         members.join(centres, "bucket")
@@ -211,13 +235,13 @@ def near_duplicates(
     document.  An empty table gives an empty result; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("content"))
-    signed = write_table(texts.mapInArrow(_sign, _SIGNED_DDL), "signatures")
+    signed = write_table(_signed(texts, _band_rows(min_similarity_pct)), "signatures")
     usable = signed.where("id IS NOT NULL AND n_shingles > 0")
     # Written, so that the last join reads a table and Spark can split a text with very many copies.
     copies = write_table(usable.groupBy("digest").agg(F.min("id").alias("first_id")), "first-copies")
     firsts = usable.join(copies.select("digest", F.col("first_id").alias("id")), ["digest", "id"], "left_semi")
     buckets = write_table(_buckets(firsts.dropDuplicates(["digest"])), "buckets")
-    groups = _groups(texts, buckets, min_similarity_pct).withColumnRenamed("id", "first_id")
+    groups = _groups(texts, usable.select("id", "bands"), buckets, min_similarity_pct).withColumnRenamed("id", "first_id")
     component = F.coalesce("component_id", "first_id", "id")
     return (
         signed.join(copies, "digest", "left")
@@ -231,27 +255,29 @@ def near_duplicates(
     )
 
 
-def _groups(texts: DataFrame, buckets: DataFrame, min_similarity_pct: int) -> DataFrame:
-    """The components that confirmed links form once all similar texts of each bucket are connected."""
-    members = write_table(buckets.select("id").distinct(), "bucketed-ids")
-    sets = write_table(shingle_sets(texts.join(broadcast_up_to(members), "id", "left_semi")), "shingle-sets")
+def _groups(texts: DataFrame, bands: DataFrame, buckets: DataFrame, min_similarity_pct: int) -> DataFrame:
+    """The components that confirmed links form once every part of each bucket is one group."""
+    ids = write_table(buckets.select("id").distinct(), "bucketed-ids")
+    ids = broadcast_up_to(ids)
+    sets = write_table(shingle_sets(texts.join(ids, "id", "left_semi")), "shingle-sets")
+    bands = write_table(bands.join(ids, "id", "left_semi"), "bucketed-bands")
 
-    members = buckets.withColumn("group", F.col("id"))
-    links = tried = groups = None
-    number = 0
+    members, links, tried, groups = buckets, None, None, None
     while True:
-        centres = write_table(_centres(members, number), f"centres-{number}")
+        centres = write_table(_centres(members), "centres")
         pairs = _candidates(members, centres, min_similarity_pct)
         if tried is not None:
             pairs = pairs.join(tried, ["id", "centre"], "left_anti")
-        pairs = write_table(pairs, f"candidates-{number}")
-        found = write_table(_confirmed(pairs, sets, min_similarity_pct), f"links-{number}")
+        pairs = write_table(pairs, "candidates")
+        found = write_table(_confirmed(pairs, sets, min_similarity_pct), "links")
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         if groups is None or not found.isEmpty():
             known = found if groups is None else found.unionByName(groups.toDF("id", "centre"))
             groups = component_ids(known, "id", "centre")
-        members = write_table(_mixed_buckets(members, centres, groups, links), f"mixed-buckets-{number}")
+        waiting = write_table(_waiting(members, centres, groups, links), "mixed-buckets")
+        if waiting.isEmpty():
+            return groups
+        members = write_table(_split(waiting, bands), "parts")
         if members.isEmpty():
             return groups
-        number += 1

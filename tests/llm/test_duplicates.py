@@ -8,6 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from cadenza.llm import near_dedup
 from cadenza.llm.components import component_ids
 from cadenza.llm.line_dedup import common_blocks, longest_order, remove_repeated_lines
 from cadenza.llm.near_dedup import near_duplicates
@@ -78,6 +79,18 @@ def test_form_letters_with_free_text_match_brute_force(spark):
     assert {r["id"]: r["component_id"] for r in rows} == groups
 
 
+def test_pairs_of_a_large_family_grow_with_its_size_only(spark, monkeypatch):
+    draw, original, compared = random.Random(8), invented_words(33, 150), []
+    # Made-up copies with 0 to 6 edits: many are no links of each other, and some of none at all.
+    texts = [_edited(original, draw, draw.randint(0, 6)) for _ in range(500)]
+    confirmed = near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    rows = near_duplicates(table(spark, texts), 85).collect()
+    _, groups = _groups(texts, 85)
+    assert sum(row["component_id"] == groups[row["id"]] for row in rows) >= 0.99 * len(texts)
+    assert sum(compared) <= near_dedup.BANDS * len(texts)
+
+
 def test_near_duplicates_of_an_empty_table_and_of_rows_without_id(spark):
     assert near_duplicates(table(spark, [])).count() == 0
     docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
