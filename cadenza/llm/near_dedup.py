@@ -211,7 +211,9 @@ def _candidates(members: DataFrame, centres: DataFrame, min_similarity_pct: int)
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, min_similarity_pct: int) -> DataFrame:
     """The pairs whose whole shingle sets are as similar as asked for."""
-    sides = pairs
+    # Later rounds have few pairs, and only their sets have to be shuffled.
+    paired = pairs.select(F.explode(F.array("id", "centre")).alias("id")).distinct()
+    texts, sides = texts.join(broadcast_up_to(paired), "id", "left_semi"), pairs
     for side in ("id", "centre"):
         sides = sides.join(texts.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_set")), side)
     both = F.size(F.array_intersect("id_set", "centre_set"))
