@@ -131,7 +131,7 @@ _SIGNED = pa.schema(
 
 
 def _band_rows(min_similarity_pct: int) -> int:
-    """The most rows of a band that texts at the limit share with ``BAND_CHANCE``; 40 at most."""
+    """The most rows of a band that texts at the limit share with ``BAND_CHANCE``; 42 at most."""
     similarity = min(max(min_similarity_pct / 100, 0.01), 0.96)
     return max(1, int(math.log(BAND_CHANCE) / math.log(similarity)))
 
