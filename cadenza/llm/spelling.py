@@ -6,6 +6,9 @@
 3. Those that are reduced words of the vocabulary lead to candidates, since one
    edit of a word is one edit, or none, of its reduced word.
 4. Candidates are verified on the words themselves.
+
+Tables of words grow with the corpus and are small only as compressed files, so
+all joins ask for a merge: a broadcast would hold a whole vocabulary in the driver.
 """
 
 from __future__ import annotations
@@ -57,11 +60,11 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     words = write_table(words, "reduced-words")
     reduced = words.select("reduced").distinct()
     near = reduced.mapInArrow(_neighbourhoods, "reduced string, near string")
-    near = write_table(near.join(reduced.toDF("near"), "near"), "near-reduced-words")
+    near = write_table(near.join(reduced.toDF("near").hint("merge"), "near"), "near-reduced-words")
     others = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("reduced").alias("near"))
     return (
-        words.join(near, "reduced")
-        .join(others, "near")
+        words.join(near.hint("merge"), "reduced")
+        .join(others.hint("merge"), "near")
         .where(F.levenshtein("word", "other", 1) == 1)
         .select("word", "n", "other", "other_n")
     )
@@ -77,7 +80,7 @@ def _roots(forms: DataFrame, min_count: int, min_ratio: int) -> DataFrame:
     most, steps = forms.agg(F.max("form_n")).first()[0] or 0, 1
     while min_count * min_ratio ** (steps + 1) <= most:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"))
+        roots = roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"))
         roots, steps = write_table(roots, "spelling-roots"), 2 * steps
     return roots
 
@@ -105,7 +108,7 @@ def spelling_variants(
     near = write_table(near.select("word", "n_near", form.alias("form"), form_n.alias("form_n")), "spelling-forms")
     roots = _roots(near.where("form IS NOT NULL"), min_count, min_ratio)
     return (
-        vocabulary.join(near, "word", "left")
-        .join(roots, "word", "left")
+        vocabulary.join(near.hint("merge"), "word", "left")
+        .join(roots.hint("merge"), "word", "left")
         .select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "form_n")
     )

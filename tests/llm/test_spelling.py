@@ -55,3 +55,10 @@ def test_variants_match_a_comparison_of_all_words(spark):
 def test_no_words_give_no_rows(spark):
     assert spelling_variants(table(spark, [])).count() == 0
     assert spelling_variants(table(spark, [None, "", "short a b c"])).count() == 0
+
+
+def test_no_vocabulary_is_broadcast(spark):
+    docs = spark.createDataFrame([("letter lettre letters " * 5,)], "text string")
+    found = spelling_variants(docs)
+    assert found.count() == 3
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
