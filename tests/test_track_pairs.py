@@ -39,3 +39,13 @@ def test_the_best_neighbours_are_never_left_out(cells):
     for tid in {r[0] for r in every}:
         ranked = sorted((r for r in every if r[0] == tid), key=lambda r: (-r[4] * r[4] / r[3], r[2]))
         assert set(ranked[:3]) <= found
+
+
+def test_similarity_matrix_shuffles_no_pairs(cells):
+    matrix = tk.track_similarity_matrix(cells, prep.track_frequency(cells), min_cooccurrence=1)
+    assert "Exchange" not in _above_the_comparison(matrix)
+    held = {}
+    for playlist, track in cells.collect():
+        held.setdefault(track, set()).add(playlist)
+    expected = {(a, b, len(held[a] & held[b])) for a in held for b in held if a != b and held[a] & held[b]}
+    assert {(r["track_uri"], r["neighbor_uri"], r["cooc"]) for r in matrix.collect()} == expected
