@@ -172,20 +172,24 @@ def _of_several_groups(members: DataFrame) -> DataFrame:
 
 def _waiting(members: DataFrame, centres: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
     """Members of still mixed buckets that have not been centres there, with their groups and numbers of links."""
-    left = (
-        members.select("bucket", "id", "n_shingles", "band")
-        .join(centres.select("bucket", "centre.id"), ["bucket", "id"], "left_anti")
-        .join(groups, "id", "left")
-        .select("bucket", "id", "n_shingles", "band", F.coalesce("component_id", "id").alias("group"))
+    left = members.select("bucket", "id", "n_shingles", "band").join(
+        centres.select("bucket", "centre.id"), ["bucket", "id"], "left_anti"
     )
     ends = links.select(F.explode(F.array("id", "centre")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
-    return _of_several_groups(left).join(ends, "id", "left")
+    # Groups and links are looked up once for each text, however many buckets it is in.
+    texts = left.groupBy("id", "n_shingles").agg(F.collect_list(F.struct("bucket", "band")).alias("places"))
+    known = texts.join(groups, "id", "left").join(ends, "id", "left")
+    return _of_several_groups(
+        known.select("id", "n_shingles", F.coalesce("component_id", "id").alias("group"), "links", F.inline("places"))
+    )
 
 
 def _split(members: DataFrame, bands: DataFrame) -> DataFrame:
     """The still mixed parts into which the next bands split each bucket."""
     following = F.array(*(F.pmod(F.col("band") + step, F.lit(BANDS)) for step in range(1, SPLITS + 1)))
-    parts = members.join(bands, "id").withColumn("band", F.explode(following))
+    places = F.collect_list(F.struct("bucket", "band")).alias("places")
+    texts = members.groupBy("id", "n_shingles", "group", "links").agg(places).join(bands, "id")
+    parts = texts.select("id", "n_shingles", "group", "links", "bands", F.inline("places")).withColumn("band", F.explode(following))
     return _of_several_groups(
         parts.withColumn("bucket", F.xxhash64("bucket", "band", F.get("bands", F.col("band")))).drop("bands")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cadenza.llm import near_dedup
 from cadenza.llm.components import component_ids
 from cadenza.llm.line_dedup import common_blocks, longest_order, remove_repeated_lines
-from cadenza.llm.near_dedup import near_duplicates
+from cadenza.llm.near_dedup import _waiting, near_duplicates
 from corpus import ODD_TEXTS, invented_words, sentences, table
 
 
@@ -223,3 +223,18 @@ def test_texts_that_share_an_id_and_rows_without_one(spark):
     assert found.columns == [*docs.columns, "words_removed"]
     left = [row["text"] for row in found.collect()]
     assert sorted(left, key=str) in (sorted([copied, "", own, own, copied, None], key=str), sorted([copied, copied, own, own, copied, None], key=str))
+
+
+def test_a_text_is_looked_up_once_for_all_its_buckets(spark):
+    members = spark.sql("SELECT id, 9L AS n_shingles, band, 100L + band AS bucket, id AS group FROM range(4) JOIN (SELECT id AS band FROM range(30))")
+    centres = members.where("id = 0").selectExpr("bucket", "struct(id, n_shingles, group) AS centre")
+    groups = spark.sql("SELECT 1L AS id, 0L AS component_id")
+    links = spark.sql("SELECT 1L AS id, 0L AS centre")
+    waiting = _waiting(members, centres, groups, links)
+    rows = {(r["id"], r["bucket"], r["band"], r["n_shingles"], r["group"], r["links"]) for r in waiting.collect()}
+    assert rows == {
+        (id, 100 + band, band, 9, group, links) for band in range(30) for id, group, links in ((1, 0, 1), (2, 2, None), (3, 3, None))
+    }
+    plan = waiting._jdf.queryExecution().optimizedPlan().toString()
+    # The buckets are taken apart above the joins that look texts up.
+    assert plan.index("inline(places") < plan.index("Join LeftOuter")
