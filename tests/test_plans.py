@@ -51,3 +51,8 @@ def test_top_k_is_cut_on_the_map_side(spark, small_dir):
 def test_nested_scan_reads_only_the_track_uri(spark, small_dir):
     text = plan_text(jobs.track_frequency_job(spark, small_dir))
     assert "tracks:array<struct<track_uri:string>>" in text
+
+
+def test_duplicate_playlists_read_cells_that_were_written_once(spark, small_dir):
+    files = jobs.duplicate_playlists_job(spark, small_dir).inputFiles()
+    assert files and all("/interactions-" in name for name in files)
